@@ -7,6 +7,7 @@ from the session and never replaced by a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,15 +39,23 @@ def build_session(master: str | None = None, app_name: str = "kiln", **conf: str
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when none is configured."""
-    d = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    Read from the session (``spark.checkpoint.dir``). Only a ``local[...]``
+    session, whose executors share the driver's disk, falls back to a fresh
+    temporary folder when none is set; on a cluster a missing setting is an
+    error, since a machine-local folder would not survive a lost executor.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not d and sc.master.startswith("local"):
+            d = tempfile.mkdtemp(prefix="kiln-")
+        if not d:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        sc.setCheckpointDir(d)
+        d = sc.getCheckpointDir()
     return d
 
 
