@@ -21,3 +21,12 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents; a no-op when it exists."""
     fs, p = _fs_path(spark, path)
     fs.mkdirs(p)
+
+
+def file_count(spark: SparkSession, path: str) -> int:
+    """Files under ``path`` at any depth, empty ones included, folders not counted.
+
+    A metadata call (one request to the NameNode on HDFS); no file is opened.
+    """
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getFileCount())
