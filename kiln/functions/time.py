@@ -27,23 +27,29 @@ EVENT_TIME_PATTERN = (
 )
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, EVENT_TIME_PATTERN, idx)
-
-
-def _or_default(part: Column, default: str) -> Column:
-    return F.when(part == "", F.lit(default)).otherwise(part)
-
-
 def parse_event_time(text: Column | str) -> Column:
-    """Parse event-time text into a UTC ``timestamp``; null when it does not parse."""
+    """Parse event-time text into a UTC ``timestamp``; null when it does not parse.
+
+    One regular-expression match per row checks the grammar. Once a text is
+    known to match, its parts sit at fixed places, so the canonical form is
+    built with substring arithmetic alone: the date is the first ten
+    characters, a time follows from character 11, and a zone is either a
+    final ``Z`` or a final six-character ``+hh:mm`` (no other part of the
+    grammar can end in a sign, two digits, a colon and two digits).
+    """
     text = F.col(text) if isinstance(text, str) else text
+    n = F.length(text)
+    has_offset = (n >= 16) & F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":")
+    zone_len = F.when(F.endswith(text, F.lit("Z")), 1).when(has_offset, 6).otherwise(0)
+    body_len = n - zone_len
+    body = F.substring(text, F.lit(1), body_len)
+    zone = F.when(zone_len == 0, F.lit("Z")).otherwise(F.substring(text, body_len + 1, zone_len))
+    clock = F.substring(body, F.lit(12), F.lit(64))
     canonical = F.concat(
-        _group(text, 1),
+        F.substring(body, 1, 10),
         F.lit("T"),
-        _or_default(_group(text, 2), "00:00"),
-        _or_default(_group(text, 3), ":00"),
-        _or_default(_group(text, 4), "Z"),
+        F.when(body_len == 10, F.lit("00:00:00")).when(body_len == 16, F.concat(clock, F.lit(":00"))).otherwise(clock),
+        zone,
     )
     return F.when(text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(canonical))
 

@@ -23,7 +23,7 @@ from kiln.functions.numeric import rate_pct
 from kiln.functions.rules import is_valid
 from kiln.operators import explore, metrics, quality, reports
 from kiln.schemas import BRONZE_SCHEMA, EVENT_FIELDS, RUN_LOG_SCHEMA
-from kiln.session import work_dir
+from kiln.session import spread, work_dir
 from kiln.sources.landing import read_events, write_events as land_events
 from kiln.sources.tables import stream_table
 from kiln.streaming import accounting
@@ -37,8 +37,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze as ingested."""
-    return spark.read.parquet(table_path(tables_dir, "sensor_readings")).select(*RAW_COLUMNS)
+    """Bronze as ingested, spread over the cores when the files are few."""
+    raw = spark.read.parquet(table_path(tables_dir, "sensor_readings")).select(*RAW_COLUMNS)
+    return spread(raw, "source_file", "timestamp", "machine_id")
 
 
 def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
