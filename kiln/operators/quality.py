@@ -19,16 +19,29 @@ from kiln.schemas import EVENT_FIELDS, MEASURES, SILVER_SCHEMA
 SILVER_COLUMNS = tuple(f.name for f in SILVER_SCHEMA.fields)
 
 
+def with_event_time(raw: DataFrame) -> DataFrame:
+    """Add ``event_time``, parsed exactly once per row.
+
+    The parse is produced by a one-element ``inline``, a boundary that filters
+    on ``event_time`` cannot be pushed through. Without it Catalyst would
+    substitute the whole parse expression into the filter below the
+    projection and evaluate it twice, and filter predicates get no
+    common-subexpression elimination, which made the silver rules four times
+    slower.
+    """
+    parsed = F.struct(parse_event_time("timestamp").alias("event_time"))
+    return raw.select("*", F.inline(F.array(parsed)))
+
+
 def normalize_events(raw: DataFrame) -> DataFrame:
     """Type the measures, lower-case the status and parse ``event_time``; drops nothing.
 
     The text ``timestamp`` is kept; ``event_time`` is null where it does not parse.
     """
-    return raw.withColumns(
+    return with_event_time(raw).withColumns(
         {
             **{m: F.col(m).cast("double") for m in MEASURES},
             "status": F.lower(F.col("status")),
-            "event_time": parse_event_time("timestamp"),
         }
     )
 
@@ -63,11 +76,16 @@ def clean_events(raw: DataFrame, rules: Rules = Rules(), keep: tuple[str, ...] =
 
 def validate_events(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Every raw row with a never-null ``is_valid`` and the first failing rule number."""
-    return raw.withColumns(
-        {
-            "is_valid": is_valid(rules),
-            "failed_rule": first_failed_rule(rules),
-        }
+    parsed = F.col("event_time")
+    return (
+        with_event_time(raw)
+        .withColumns(
+            {
+                "is_valid": is_valid(rules, parsed),
+                "failed_rule": first_failed_rule(rules, parsed),
+            }
+        )
+        .drop("event_time")
     )
 
 
@@ -111,7 +129,8 @@ def _rules_table(spark: SparkSession) -> DataFrame:
 def rejects_by_rule(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Rejected raw rows counted by the first rule they break; all six rules, 0 when none."""
     counts = (
-        raw.select(first_failed_rule(rules).alias("rule"))
+        validate_events(raw, rules)
+        .select(F.col("failed_rule").alias("rule"))
         .filter(F.col("rule").isNotNull())
         .groupBy("rule")
         .agg(F.count(F.lit(1)).alias("rejected_rows"))
@@ -127,7 +146,7 @@ def rejects_by_rule(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def quarantine_rows(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Invalid raw rows, unchanged, tagged with the first rule they fail."""
-    return raw.withColumn("failed_rule", first_failed_rule(rules)).filter(F.col("failed_rule").isNotNull())
+    return validate_events(raw, rules).filter(~F.col("is_valid")).drop("is_valid")
 
 
 def inject_faults(
@@ -196,7 +215,7 @@ def fault_detection_summary(damaged: DataFrame, rules: Rules = Rules()) -> DataF
     ``untouched_invalid`` is not part of the output; callers check it with
     :func:`untouched_invalid_rows`.
     """
-    judged = damaged.select("fault", is_valid(rules).alias("ok"))
+    judged = validate_events(damaged, rules).select("fault", F.col("is_valid").alias("ok"))
     counts = (
         judged.filter(F.col("fault").isNotNull())
         .groupBy("fault")
@@ -223,4 +242,4 @@ def fault_detection_summary(damaged: DataFrame, rules: Rules = Rules()) -> DataF
 
 def untouched_invalid_rows(damaged: DataFrame, rules: Rules = Rules()) -> int:
     """Rows left undamaged that the rules nevertheless reject; 0 for valid input."""
-    return damaged.filter(F.col("fault").isNull() & ~is_valid(rules)).count()
+    return validate_events(damaged, rules).filter(F.col("fault").isNull() & ~F.col("is_valid")).count()

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from kiln.config import DEFAULT_FAULT_RATE, GoldSettings, Rules
 from kiln.functions.numeric import rate_pct
-from kiln.functions.rules import is_valid
 from kiln.operators import explore, metrics, quality, reports
 from kiln.schemas import BRONZE_SCHEMA, EVENT_FIELDS, RUN_LOG_SCHEMA
 from kiln.session import spread, work_dir
@@ -39,7 +38,7 @@ def table_path(tables_dir: str, name: str) -> str:
 def sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze as ingested, spread over the cores when the files are few."""
     raw = spark.read.parquet(table_path(tables_dir, "sensor_readings")).select(*RAW_COLUMNS)
-    return spread(raw, "source_file", "timestamp", "machine_id")
+    return spread(raw, "machine_id", "timestamp")
 
 
 def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +115,8 @@ def rejects_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows (eight columns, unchanged) that pass all six rules."""
-    return sensor_readings(spark, tables_dir).filter(is_valid(Rules()))
+    raw = sensor_readings(spark, tables_dir)
+    return quality.validate_events(raw).filter("is_valid").select(*raw.columns)
 
 
 def inject_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,9 +252,9 @@ def run_quality_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     shuffle), then per run; the running totals are a window over one row per
     run.
     """
-    raw = sensor_readings(spark, tables_dir)
-    per_file = raw.groupBy("ingested_at", "source_file").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(is_valid(Rules())).alias("valid")
+    judged = quality.validate_events(sensor_readings(spark, tables_dir))
+    per_file = judged.groupBy("ingested_at", "source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("is_valid").alias("valid")
     )
     per_run = per_file.groupBy("ingested_at").agg(
         F.count("source_file").alias("files_added"),

@@ -32,7 +32,11 @@ def test_silver_filters_are_pushed_to_the_scan(spark, sf):
 
 def test_raw_projection_reads_only_needed_columns(spark, sf):
     plan = _plan(jobs.select_readings(spark, sf))
-    assert "ReadSchema: struct<machine_id:string,temperature:double,status:string,timestamp:string>" in plan
+    (schema,) = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    for needed in ("machine_id", "temperature", "status", "timestamp"):
+        assert needed in schema
+    for unneeded in ("humidity", "vibration", "source_file", "ingested_at"):
+        assert unneeded not in schema
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
