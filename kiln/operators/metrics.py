@@ -57,13 +57,10 @@ def closed_windows(gold: DataFrame, silver: DataFrame, delay_minutes: int = 2) -
     """Windows the final watermark has closed: ``window_end <= max(event_time) - delay``.
 
     This is what the streaming gold table holds when no row arrived late.
-    The bound is a one-row aggregate joined by broadcast.
+    The bound is a scalar subquery, computed once before the filter runs.
     """
-    bound = silver.agg(plus_minutes(F.max("event_time"), -delay_minutes).alias("_closed_until"))
-    return (
-        gold.join(F.broadcast(bound), F.col("window_end") <= F.col("_closed_until"), "inner")
-        .select(*GOLD_COLUMNS)
-    )
+    bound = silver.select(plus_minutes(F.max("event_time"), -delay_minutes)).scalar()
+    return gold.filter(F.col("window_end") <= bound).select(*GOLD_COLUMNS)
 
 
 def overheating_windows(gold: DataFrame) -> DataFrame:

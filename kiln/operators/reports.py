@@ -1,10 +1,11 @@
 """Dashboard reports over the layers and the run log.
 
 Each layer is reduced to a one-row aggregate before anything is combined,
-so the health row costs one scan per layer whatever the table sizes; the
-one-row results are then joined by broadcast (their size is fixed at one
-row). Multi-row tiles are produced from that single row with ``inline`` over
-an array of structs, which reads it once instead of once per output row.
+so the health row costs one scan per layer whatever the table sizes. The
+other layers' aggregates enter as scalar subqueries: no join, and the
+optimizer merges subqueries over the same table into one scan. Multi-row
+tiles are produced from that single row with ``inline`` over an array of
+structs, which reads it once instead of once per output row.
 """
 
 from __future__ import annotations
@@ -16,11 +17,9 @@ from kiln.functions.numeric import rate_pct, round_half_up
 from kiln.functions.time import minute_start, parse_event_time
 
 
-def _one_row_join(*parts: DataFrame) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(F.broadcast(p))
-    return out
+def _scalar(df: DataFrame, value: Column) -> Column:
+    """One aggregate of a table as a scalar subquery."""
+    return df.select(value).scalar()
 
 
 def layer_freshness(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
@@ -30,13 +29,14 @@ def layer_freshness(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> Da
     stays ``abc``. ``last_bronze_event_time`` parses every bronze row with the
     silver grammar, valid or not, and is the honest freshness mark.
     """
-    b = bronze.agg(
+    return bronze.agg(
         F.max("timestamp").alias("last_bronze_timestamp"),
         F.max(parse_event_time("timestamp")).alias("last_bronze_event_time"),
+    ).select(
+        "*",
+        _scalar(silver, F.max("event_time")).alias("last_silver_event_time"),
+        _scalar(gold, F.max("window_end")).alias("last_gold_window_end"),
     )
-    s = silver.agg(F.max("event_time").alias("last_silver_event_time"))
-    g = gold.agg(F.max("window_end").alias("last_gold_window_end"))
-    return _one_row_join(b, s, g)
 
 
 def health_summary(bronze: DataFrame, silver: DataFrame, gold: DataFrame, runs: DataFrame) -> DataFrame:
@@ -46,11 +46,17 @@ def health_summary(bronze: DataFrame, silver: DataFrame, gold: DataFrame, runs:
     null on an empty bronze. Rejects are a subtraction, so backlog silver has
     not read yet counts as rejected; ``rejects_by_rule`` gives the true split.
     """
-    b = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"), F.max("timestamp").alias("last_bronze_timestamp"))
-    s = silver.agg(F.count(F.lit(1)).alias("silver_rows"), F.max("event_time").alias("last_silver_event_time"))
-    g = gold.agg(F.count(F.lit(1)).alias("gold_window_rows"), F.max("window_end").alias("last_gold_window_end"))
-    r = runs.agg(F.max("run_timestamp").alias("last_pipeline_run"))
-    return _one_row_join(b, s, g, r).select(
+    one = bronze.agg(
+        F.count(F.lit(1)).alias("bronze_rows"), F.max("timestamp").alias("last_bronze_timestamp")
+    ).select(
+        "*",
+        _scalar(silver, F.count(F.lit(1))).alias("silver_rows"),
+        _scalar(silver, F.max("event_time")).alias("last_silver_event_time"),
+        _scalar(gold, F.count(F.lit(1))).alias("gold_window_rows"),
+        _scalar(gold, F.max("window_end")).alias("last_gold_window_end"),
+        _scalar(runs, F.max("run_timestamp")).alias("last_pipeline_run"),
+    )
+    return one.select(
         "bronze_rows",
         "silver_rows",
         "gold_window_rows",

@@ -12,23 +12,23 @@ micro-batch, runs in ascending order):
 * after batch *i* every window ending at or before the greatest event time
   through *i* minus the delay has been emitted.
 
-The work is two aggregations of the rows and one join: rows are reduced to
-one row per run, the running maximum is taken over that small table, and it
-is joined back by broadcast when its size allows. The ordered windows run
-over per-run and per-minute tables, whose sizes grow with elapsed time, not
-with the number of readings.
+Silver is read at most twice: rows are reduced to one row per run, the
+running maximum is taken over that small table, and it is joined back by
+broadcast when its size allows. The ordered windows run over per-run and
+per-minute tables, whose sizes grow with elapsed time, not with the number
+of readings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.config import GoldSettings
 from kiln.functions.time import minute_start, plus_minutes
 from kiln.operators.metrics import window_metrics
 from kiln.schemas import GOLD_COLUMNS
-from kiln.session import broadcast_if_small
+from kiln.session import broadcast_if_small, materialize
 
 BATCH = "ingested_at"
 
@@ -62,52 +62,69 @@ def batch_watermarks(silver: DataFrame, settings: GoldSettings = GoldSettings())
     )
 
 
-def _with_watermark(silver: DataFrame, settings: GoldSettings) -> DataFrame:
-    marks = broadcast_if_small(batch_watermarks(silver, settings).select(BATCH, "watermark"))
-    return silver.join(marks, BATCH, "inner").withColumn(
-        "_window_end", plus_minutes(minute_start("event_time"), 1)
+def _marked(silver: DataFrame, marks: DataFrame) -> DataFrame:
+    """Silver rows with their batch watermark, window end and late flag."""
+    window_end = plus_minutes(minute_start("event_time"), 1)
+    return (
+        silver.join(marks.select(BATCH, "watermark"), BATCH, "inner")
+        .withColumn("_window_end", window_end)
+        .withColumn("_late", F.coalesce(F.col("_window_end") <= F.col("watermark"), F.lit(False)))
     )
 
 
-def _is_late() -> F.Column:
-    return F.coalesce(F.col("_window_end") <= F.col("watermark"), F.lit(False))
+def _marks(silver: DataFrame, settings: GoldSettings) -> DataFrame:
+    """The per-batch table, materialised once and broadcast when its size allows."""
+    return broadcast_if_small(batch_watermarks(silver, settings))
+
+
+def _final_bound(marks: DataFrame) -> Column:
+    """The last watermark of the stream, as a scalar over the per-batch table."""
+    return marks.select(F.max("closed_through")).scalar()
 
 
 def late_rows(silver: DataFrame, settings: GoldSettings = GoldSettings()) -> DataFrame:
     """Valid rows the stream drops because their window was already emitted, with the batch watermark."""
-    return _with_watermark(silver, settings).filter(_is_late()).select(
+    return _marked(silver, _marks(silver, settings)).filter("_late").select(
         "machine_id", "event_time", BATCH, "watermark"
     )
 
 
 def kept_rows(silver: DataFrame, settings: GoldSettings = GoldSettings()) -> DataFrame:
     """Valid rows that reach the gold aggregation."""
-    return _with_watermark(silver, settings).filter(~_is_late()).drop("watermark", "_window_end")
+    return _marked(silver, _marks(silver, settings)).filter(~F.col("_late")).drop("watermark", "_window_end", "_late")
 
 
 def gold_as_streamed(silver: DataFrame, settings: GoldSettings = GoldSettings()) -> DataFrame:
     """The final gold table of the stream: kept rows, windows closed by the final watermark."""
-    delay = _delay_minutes(settings)
-    metrics = window_metrics(kept_rows(silver, settings), settings)
-    bound = silver.agg(plus_minutes(F.max("event_time"), -delay).alias("_closed_until"))
-    return metrics.join(F.broadcast(bound), F.col("window_end") <= F.col("_closed_until")).select(*GOLD_COLUMNS)
+    marks = _marks(silver, settings)
+    kept = _marked(silver, marks).filter(~F.col("_late")).drop("watermark", "_window_end", "_late")
+    return window_metrics(kept, settings).filter(F.col("window_end") <= _final_bound(marks)).select(*GOLD_COLUMNS)
 
 
 def stream_progress(silver: DataFrame, settings: GoldSettings = GoldSettings()) -> DataFrame:
     """Per batch: rows read, the watermark, rows dropped as late and windows emitted after it.
 
-    Windows emitted by batch *i* are the final gold windows ending in
-    ``(closed_through[i-1], closed_through[i]]``. They are counted by merging
+    Silver is read twice: once for the per-batch marks, once to reduce the
+    marked rows to cells of (batch, machine, window end, late). Late counts
+    and the final gold windows both come from the cells, which are far fewer
+    than rows. Windows emitted by batch *i* are the final windows ending in
+    ``(closed_through[i-1], closed_through[i]]``; they are counted by merging
     the per-batch marks with the per-window-end counts in one ordered pass.
     """
-    marks = batch_watermarks(silver, settings)
-    late = (
-        _with_watermark(silver, settings)
-        .filter(_is_late())
-        .groupBy(BATCH)
-        .agg(F.count(F.lit(1)).alias("late_rows"))
+    marks = _marks(silver, settings)
+    cells = materialize(
+        _marked(silver, marks)
+        .groupBy(BATCH, "machine_id", F.col("_window_end").alias("window_end"), "_late")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    late = cells.filter("_late").groupBy(BATCH).agg(F.sum("rows").alias("late_rows"))
+    ends = (
+        cells.filter(~F.col("_late") & (F.col("window_end") <= _final_bound(marks)))
+        .select("machine_id", "window_end")
+        .distinct()
+        .groupBy("window_end")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    ends = gold_as_streamed(silver, settings).groupBy("window_end").agg(F.count(F.lit(1)).alias("n"))
     # Window ends sort before a batch mark at the same instant: "<=" is inclusive.
     timeline = ends.select(
         F.col("window_end").alias("t"), F.lit(0).alias("kind"), "n", F.lit(None).cast("timestamp").alias(BATCH)
