@@ -144,6 +144,25 @@ def rejects_by_rule(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
 
 
+def quarantine_by_machine(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Rejected raw rows per machine id and first failing rule, to find the senders of bad data.
+
+    Machine ids are compared exactly; rows without an id form one group (rule 1).
+    """
+    counts = (
+        validate_events(raw, rules)
+        .filter(~F.col("is_valid"))
+        .groupBy("machine_id", F.col("failed_rule").alias("rule"))
+        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+    )
+    # The rule table has six rows.
+    return (
+        counts.join(F.broadcast(_rules_table(raw.sparkSession)), "rule", "inner")
+        .select("machine_id", "rule", "rule_name", "rejected_rows")
+        .orderBy(F.col("machine_id").asc_nulls_first(), "rule")
+    )
+
+
 def quarantine_rows(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Invalid raw rows, unchanged, tagged with the first rule they fail."""
     return validate_events(raw, rules).filter(~F.col("is_valid")).drop("is_valid")

@@ -243,3 +243,50 @@ def run_history(runs: DataFrame) -> DataFrame:
 def latest_runs(runs: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most recent runs of any status; ties by run id."""
     return runs.orderBy(F.col("run_timestamp").desc(), F.col("run_id").asc()).limit(n)
+
+
+def relanded_events(silver: DataFrame) -> DataFrame:
+    """Valid readings that arrived in more than one ingest run, with their copies.
+
+    A file landed again under a new name is ingested again, and nothing
+    downstream removes the copy, so such readings count twice in silver and
+    gold. ``silver`` carries the raw ``timestamp`` text, ``source_file`` and
+    ``ingested_at``; a reading is identified by its six event fields.
+    """
+    key = ["machine_id", "temperature", "humidity", "vibration", "status", "timestamp"]
+    per_run = silver.groupBy(*key, "ingested_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("source_file").alias("files")
+    )
+    return (
+        per_run.groupBy(*key)
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.sum("rows").cast("long").alias("copies"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+        .filter(F.col("runs") > 1)
+        .select(*key, F.col("runs").cast("long"), "copies", "first_ingested_at", "last_ingested_at")
+    )
+
+
+def arrival_lag(silver: DataFrame, watermark_seconds: int = 120, accuracy: int = 10_000) -> DataFrame:
+    """Per ingest run: how long valid readings took to arrive, to tune the watermark delay.
+
+    The lag is ``ingested_at - event_time`` in seconds. Quantiles come from a
+    fixed-size sketch (``percentile_approx``), so a run holding a third of all
+    rows still needs bounded memory; ``late_share`` is exact.
+    """
+    lag = (F.unix_micros("ingested_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    return (
+        silver.withColumn("_lag", lag)
+        .groupBy("ingested_at")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.percentile_approx("_lag", 0.5, accuracy).alias("median_lag_seconds"),
+            F.percentile_approx("_lag", 0.95, accuracy).alias("p95_lag_seconds"),
+            F.max("_lag").alias("max_lag_seconds"),
+            (F.count_if(F.col("_lag") > F.lit(float(watermark_seconds))) / F.count(F.lit(1))).alias("late_share"),
+        )
+        .orderBy("ingested_at")
+    )

@@ -113,6 +113,10 @@ def rejects_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rejects_by_rule(sensor_readings(spark, tables_dir))
 
 
+def quarantine_by_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quarantine_by_machine(sensor_readings(spark, tables_dir))
+
+
 def valid_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows (eight columns, unchanged) that pass all six rules."""
     raw = sensor_readings(spark, tables_dir)
@@ -245,6 +249,17 @@ def latest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.latest_runs(run_log(spark, tables_dir), 5)
 
 
+def relanded_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid readings ingested in more than one run (landed again under a new file name)."""
+    raw = sensor_readings(spark, tables_dir)
+    valid = quality.validate_events(raw).filter("is_valid").select(*raw.columns)
+    return reports.relanded_events(valid)
+
+
+def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.arrival_lag(silver(spark, tables_dir, keep=("ingested_at",)))
+
+
 def run_quality_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-run ingest figures rebuilt from bronze: files, rows, valid rows, rejects, running quality.
 

@@ -154,3 +154,31 @@ def test_top_n_orders_text_binary(spark):
     got = [r.timestamp for r in explore.latest_raw(raw, 5).collect()]
     assert got == ["abc", "N/A", "2026-03-02T11:00:00Z", "2026-03-02T10:00:00Z", None]
     assert F is not None
+
+
+def test_arrival_lag_against_brute_force(spark):
+    run = datetime(2026, 3, 2, 10, 10)
+    lags = [5, 10, 20, 30, 200, 400, 3600]
+    rows = [("m1", 70.0, 40.0, 1.0, "running", run - timedelta(seconds=s), run) for s in lags]
+    df = spark.createDataFrame(
+        rows,
+        "machine_id string, temperature double, humidity double, vibration double, status string, "
+        "event_time timestamp, ingested_at timestamp",
+    )
+    (r,) = reports.arrival_lag(df).collect()
+    assert r.rows == 7 and r.median_lag_seconds == 30.0 and r.max_lag_seconds == 3600.0
+    assert r.p95_lag_seconds == 3600.0
+    assert abs(r.late_share - 3 / 7) < 1e-12
+
+
+def test_relanded_events_groups_by_event_fields(spark):
+    a = datetime(2026, 3, 2, 10, 0)
+    b = datetime(2026, 3, 2, 10, 2)
+    row = ("m1", 70.0, 40.0, 1.0, "running", "2026-03-02T09:59:00Z")
+    df = spark.createDataFrame(
+        [row + ("f1", a), row + ("f1", a), row + ("f2", b), ("m2", 1.0, 1.0, 1.0, "idle", "x", "f3", a)],
+        "machine_id string, temperature double, humidity double, vibration double, status string, "
+        "timestamp string, source_file string, ingested_at timestamp",
+    )
+    (r,) = reports.relanded_events(df).collect()
+    assert (r.machine_id, r.runs, r.copies, r.first_ingested_at, r.last_ingested_at) == ("m1", 2, 3, a, b)
