@@ -69,6 +69,25 @@ def health_summary(bronze: DataFrame, silver: DataFrame, gold: DataFrame, runs:
     )
 
 
+def reconcile(bronze: DataFrame, silver: DataFrame, empty_rate: float | None = None) -> DataFrame:
+    """One row: bronze and silver rows, rejects as their difference, and the quality rate.
+
+    Rejects are a subtraction, so bronze rows silver has not processed yet
+    count as rejected. The rate is half-up to one decimal; ``empty_rate`` is
+    returned for an empty bronze (null in reports, 0.0 in the run log).
+    """
+    return (
+        bronze.agg(F.count(F.lit(1)).alias("bronze_rows"))
+        .select("*", _scalar(silver, F.count(F.lit(1))).alias("silver_rows"))
+        .select(
+            "bronze_rows",
+            "silver_rows",
+            (F.col("bronze_rows") - F.col("silver_rows")).alias("rejected_rows"),
+            rate_pct("silver_rows", "bronze_rows", empty_rate).alias("quality_rate_pct"),
+        )
+    )
+
+
 def mark_text(ts: Column | str) -> Column:
     """A UTC instant as ``yyyy-MM-dd HH:mm:ss`` plus ``.fraction`` without trailing zeros."""
     ts = F.col(ts) if isinstance(ts, str) else ts

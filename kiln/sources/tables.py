@@ -86,6 +86,20 @@ def ensure_layers(spark: SparkSession, layout: Layout) -> list[str]:
     return created
 
 
+def layer_counts(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Rows per layer (``layer``, ``row_count``); a missing layer counts 0.
+
+    One count per table, each planned as a scalar subquery of a single row.
+    """
+    from pyspark.sql import functions as F
+
+    counts = [
+        F.struct(F.lit(layer).alias("layer"), read_layer(spark, layout, layer).select(F.count(F.lit(1))).scalar().alias("row_count"))
+        for layer in LAYER_SCHEMAS
+    ]
+    return spark.range(1).select(F.inline(F.array(*counts)))
+
+
 def register_views(spark: SparkSession, layout: Layout) -> None:
     """Expose the four layers and the one-row ``pipeline_health`` view to SQL.
 

@@ -86,6 +86,44 @@ def run_available(
     return run
 
 
+PROGRESS_DDL = (
+    "batch_id bigint, input_rows bigint, output_rows bigint, watermark timestamp, "
+    "state_rows bigint, dropped_by_watermark bigint"
+)
+
+
+def progress_table(run: StreamRun) -> DataFrame:
+    """The progress of each finished batch of a run, one row per batch.
+
+    ``watermark`` is the event-time watermark the batch ran under (null
+    before the first data); ``dropped_by_watermark`` is Spark's count of late
+    input, which it takes after partial aggregation, so it counts groups
+    rather than rows.
+    """
+    from datetime import datetime, timezone
+
+    from pyspark.sql import SparkSession
+
+    rows = []
+    for p in run.progress:
+        wm = (p.eventTime or {}).get("watermark")
+        mark = None
+        if wm and not wm.startswith("1970-01-01T00:00:00"):
+            mark = datetime.fromisoformat(wm.replace("Z", "+00:00")).astimezone(timezone.utc).replace(tzinfo=None)
+        ops = p.stateOperators or []
+        rows.append(
+            (
+                int(p.batchId),
+                int(p.numInputRows or 0),
+                _observed_rows(p),
+                mark,
+                sum(int(o.numRowsTotal) for o in ops) if ops else None,
+                sum(int(o.numRowsDroppedByWatermark) for o in ops) if ops else None,
+            )
+        )
+    return SparkSession.getActiveSession().createDataFrame(rows, PROGRESS_DDL)
+
+
 def bronze_stream(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = None) -> DataFrame:
     """All landing layouts as one stream with ``source_file`` and the batch commit time."""
     parts = [

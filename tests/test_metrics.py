@@ -182,3 +182,14 @@ def test_relanded_events_groups_by_event_fields(spark):
     )
     (r,) = reports.relanded_events(df).collect()
     assert (r.machine_id, r.runs, r.copies, r.first_ingested_at, r.last_ingested_at) == ("m1", 2, 3, a, b)
+
+
+def test_reconcile_counts_and_rate(spark):
+    bronze = spark.range(16).select(F.col("id").cast("string").alias("timestamp"))
+    silver = spark.range(1).select(F.col("id").alias("x"))
+    r = reports.reconcile(bronze, silver).first()
+    # 100 * 1 / 16 = 6.25, half-up to 6.3
+    assert (r.bronze_rows, r.silver_rows, r.rejected_rows, r.quality_rate_pct) == (16, 1, 15, 6.3)
+    empty = spark.range(0)
+    assert reports.reconcile(empty, empty).first().quality_rate_pct is None
+    assert reports.reconcile(empty, empty, 0.0).first().quality_rate_pct == 0.0

@@ -10,7 +10,7 @@ from kiln.config import GoldSettings, Layout
 from kiln.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from kiln.sources.tables import read_layer, read_table
 from kiln.streaming import accounting
-from kiln.streaming.layers import aggregate_gold, ingest_bronze
+from kiln.streaming.layers import aggregate_gold, ingest_bronze, progress_table
 from kiln.streaming.runs import log_run, run_pipeline
 
 
@@ -51,13 +51,14 @@ def test_watermark_scenario_across_runs(spark, scratch):
     spark.createDataFrame([], SILVER_SCHEMA).write.parquet(src)
     seen = set()
     all_rows = []
+    runs = {}
     for i, times in enumerate(RUNS):
         run_at = datetime(2026, 3, 3, 0, i)
         if times:
             batch = _silver(spark, times, run_at)
             batch.write.mode("append").parquet(src)
             all_rows.append(batch)
-        aggregate_gold(spark, src, gold, ckpt)
+        runs[run_at] = progress_table(aggregate_gold(spark, src, gold, ckpt)).orderBy("batch_id").collect()
         now = {(r.window_start, r.event_count) for r in read_table(spark, gold, GOLD_SCHEMA).collect()}
         assert now - seen == EXPECTED[i], f"run {i + 1}"
         seen = now
@@ -73,6 +74,13 @@ def test_watermark_scenario_across_runs(spark, scratch):
     assert sum(r.windows_emitted for r in progress) == len(seen)
     assert sum(r.late_rows for r in progress) == 3
     assert progress[0].watermark is None
+    # The real stream's own progress agrees run by run: the data batch runs under the
+    # replayed watermark and reads the run's rows; the run's batches emit the replayed windows.
+    for r in progress:
+        batches = runs[r.ingested_at]
+        assert batches[0].watermark == r.watermark
+        assert batches[0].input_rows == r.input_rows
+        assert sum(b.output_rows for b in batches) == r.windows_emitted
 
 
 def _land(root, name, text):
