@@ -27,7 +27,7 @@ from kiln.config import GoldSettings, Layout, Rules
 from kiln.operators.metrics import window_metrics
 from kiln.operators.quality import clean_events
 from kiln.operators.reports import alerts
-from kiln.schemas import BRONZE_SCHEMA, EVENT_FIELDS, GOLD_SCHEMA, SILVER_SCHEMA
+from kiln.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 from kiln.sources.landing import stream_events
 from kiln.sources.tables import ensure_layers, stream_table
 
@@ -185,11 +185,11 @@ def alert_feed(spark: SparkSession, gold_path: str, alerts_path: str, checkpoint
 
 
 __all__ = [
-    "EVENT_FIELDS",
     "StreamRun",
     "aggregate_gold",
     "alert_feed",
     "bronze_stream",
+    "progress_table",
     "gold_stream",
     "ingest_bronze",
     "refine_silver",
