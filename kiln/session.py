@@ -28,14 +28,26 @@ RECOMMENDED_CONF = {
 }
 
 
+LISTING_TASKS_PER_CORE = 4
+
+
 def build_session(master: str | None = None, app_name: str = "kiln", **conf: str) -> SparkSession:
-    """A session with the settings the pipeline assumes (UTC, AQE, RocksDB state)."""
+    """A session with the settings the pipeline assumes (UTC, AQE, RocksDB state).
+
+    Listing a landing folder of many small files runs as a Spark job whose
+    task count defaults to 10,000 whatever the cluster size; it is set to a
+    few tasks per core instead, unless ``conf`` names it.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if key not in conf:
+        spark.conf.set(key, str(LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
