@@ -103,7 +103,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     sort is needed. A large input already scans in many tasks and is
     returned unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < target
+    except Exception:
+        # Sessions without access to the underlying RDD (Spark Connect) keep the scan as is.
+        return df
+    if not narrow:
         return df
     return df.repartition(target, *[F.col(k) for k in (keys or df.columns)])
