@@ -24,7 +24,7 @@ from kiln.operators import explore, metrics, quality, reports
 from kiln.schemas import BRONZE_SCHEMA, EVENT_FIELDS, RUN_LOG_SCHEMA
 from kiln.session import spread, work_dir
 from kiln.sources.landing import read_events, write_events as land_events
-from kiln.sources.tables import stream_table
+from kiln.sources.tables import TABLE_FORMAT, stream_table
 from kiln.streaming import accounting
 from kiln.streaming.layers import run_available, silver_stream
 
@@ -141,9 +141,9 @@ def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = work_dir(spark, "quarantine")
     raw = sensor_readings(spark, tables_dir)
-    quality.clean_events(raw).write.mode("errorifexists").parquet(f"{root}/silver_events")
-    quality.quarantine_rows(raw).write.mode("errorifexists").parquet(f"{root}/quarantine_events")
-    return spark.read.parquet(f"{root}/quarantine_events")
+    quality.clean_events(raw).write.mode("errorifexists").format(TABLE_FORMAT).save(f"{root}/silver_events")
+    quality.quarantine_rows(raw).write.mode("errorifexists").format(TABLE_FORMAT).save(f"{root}/quarantine_events")
+    return spark.read.format(TABLE_FORMAT).load(f"{root}/quarantine_events")
 
 
 def refine_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def refine_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "silver")
     src = stream_table(spark, tables_dir, BRONZE_SCHEMA, glob="sensor_readings.parquet")
     run_available(silver_stream(src), f"{root}/silver_events", f"{root}/_checkpoint", "silver")
-    return spark.read.parquet(f"{root}/silver_events")
+    return spark.read.format(TABLE_FORMAT).load(f"{root}/silver_events")
 
 
 def write_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,11 @@ from kiln.config import Layout
 from kiln.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, RUN_LOG_SCHEMA, SILVER_SCHEMA
 from kiln.sources.fs import exists, mkdirs
 
+# Storage format of the layer tables. A format whose sink keeps a commit log
+# (Parquet through Spark's file sink, or a table format such as Delta Lake
+# when installed) gives exactly-once appends and restarts.
+TABLE_FORMAT = "parquet"
+
 LAYER_SCHEMAS = {
     "bronze": BRONZE_SCHEMA,
     "silver": SILVER_SCHEMA,
@@ -42,7 +47,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.format(TABLE_FORMAT).schema(schema).load(path)
 
 
 def read_layer(spark: SparkSession, layout: Layout, layer: str) -> DataFrame:
@@ -62,12 +67,12 @@ def stream_table(
         r = r.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(path)
+    return r.format(TABLE_FORMAT).load(path)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
     """Batch append to a table that has no streaming writer (the run log)."""
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").format(TABLE_FORMAT).save(path)
 
 
 def ensure_layers(spark: SparkSession, layout: Layout) -> list[str]:

@@ -29,7 +29,7 @@ from kiln.operators.quality import clean_events
 from kiln.operators.reports import alerts
 from kiln.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 from kiln.sources.landing import stream_events
-from kiln.sources.tables import ensure_layers, stream_table
+from kiln.sources.tables import TABLE_FORMAT, ensure_layers, stream_table
 
 OUTPUT_METRIC = "rows_out"
 
@@ -65,14 +65,14 @@ def _keep_progress(spark: SparkSession, updates: int = 1_000_000) -> None:
 def run_available(
     df: DataFrame, path: str, checkpoint: str, name: str, output_mode: str = "append"
 ) -> StreamRun:
-    """Append everything pending to the Parquet table at ``path``, then stop.
+    """Append everything pending to the table at ``path``, then stop.
 
     Blocks until the query has finished; errors of the query are raised here.
     """
     _keep_progress(df.sparkSession)
     observed = df.observe(OUTPUT_METRIC, F.count(F.lit(1)))
     q: StreamingQuery = (
-        observed.writeStream.format("parquet")
+        observed.writeStream.format(TABLE_FORMAT)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
