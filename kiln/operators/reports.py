@@ -10,7 +10,7 @@ structs, which reads it once instead of once per output row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.numeric import rate_pct, round_half_up
@@ -309,3 +309,31 @@ def arrival_lag(silver: DataFrame, watermark_seconds: int = 120, accuracy: int =
         )
         .orderBy("ingested_at")
     )
+
+
+def machine_health_streaks(gold: DataFrame) -> DataFrame:
+    """Runs of consecutive alerting minutes per machine, to tell a stuck sensor from a spike.
+
+    An alerting window overheated or reported an error. Consecutive windows
+    of one machine (each starting one minute after the previous) form one
+    streak. The ordered window is partitioned by machine over gold, which
+    holds at most one row per machine and minute, so even a machine sending
+    a third of all readings contributes only its minutes.
+    """
+    alerting = gold.filter(F.col("is_overheating") | (F.col("error_count") > 0))
+    minute = F.floor(F.unix_micros("window_start") / F.lit(60_000_000))
+    per_machine = Window.partitionBy("machine_id").orderBy("window_start")
+    return (
+        alerting.withColumn("_island", minute - F.row_number().over(per_machine))
+        .groupBy("machine_id", "_island")
+        .agg(
+            F.min("window_start").alias("streak_start"),
+            F.max("window_end").alias("streak_end"),
+            F.count(F.lit(1)).alias("windows"),
+            F.count_if("is_overheating").alias("overheating_windows"),
+            F.count_if(F.col("error_count") > 0).alias("error_windows"),
+            F.max("max_temperature").alias("max_temperature"),
+        )
+        .drop("_island")
+        .orderBy(F.col("windows").desc(), "machine_id", "streak_start")
+    )

@@ -237,6 +237,10 @@ def vibration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.vibration_trend(gold(spark, tables_dir))
 
 
+def machine_health_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.machine_health_streaks(gold(spark, tables_dir))
+
+
 def health_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.health_alerts(gold(spark, tables_dir))
 

@@ -193,3 +193,25 @@ def test_reconcile_counts_and_rate(spark):
     empty = spark.range(0)
     assert reports.reconcile(empty, empty).first().quality_rate_pct is None
     assert reports.reconcile(empty, empty, 0.0).first().quality_rate_pct == 0.0
+
+
+def test_health_streaks_join_consecutive_alert_minutes(spark):
+    def window(machine, minute, temp, errors):
+        start = T0 + timedelta(minutes=minute)
+        return (machine, start, start + timedelta(minutes=1), 70.0, temp, 1.0, 3, errors, temp > 85)
+
+    gold = spark.createDataFrame(
+        [
+            window("m1", 0, 90.0, 0),
+            window("m1", 1, 80.0, 2),
+            window("m1", 2, 95.0, 0),
+            window("m1", 3, 70.0, 0),  # no alert: ends the streak
+            window("m1", 4, 86.0, 0),
+            window("m2", 1, 70.0, 1),
+        ],
+        "machine_id string, window_start timestamp, window_end timestamp, avg_temperature double, "
+        "max_temperature double, avg_vibration double, event_count long, error_count long, is_overheating boolean",
+    )
+    got = [(r.machine_id, r.streak_start.minute, r.streak_end.minute, r.windows, r.overheating_windows,
+            r.error_windows, r.max_temperature) for r in reports.machine_health_streaks(gold).collect()]
+    assert got == [("m1", 0, 3, 3, 2, 1, 95.0), ("m1", 4, 5, 1, 1, 0, 86.0), ("m2", 1, 2, 1, 0, 1, 70.0)]
