@@ -1,6 +1,7 @@
 """Quality scores by nearest-neighbour voting in a latent semantic space.
 
-Texts become weighted counts of hashed three-byte sequences. A truncated
+Texts become weighted counts of hashed three-byte sequences, and of words that
+repeat one of the two before them. A truncated
 singular value decomposition of a bounded sample of labelled texts gives a
 latent space, in which every document is compared by exact cosine with all
 sampled texts, block by block. The nearest ones vote, weighted by similarity.
@@ -16,11 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.text_hashing import text_slices
+from kiln.llm.text_hashing import text_slices, word_hashes
 
 # Labelled texts at most; they are sent to every task (about 1.6 MB).
 SAMPLE_TEXTS = 6_000
 HASHED_BITS = 11
+# Distances at which repeated words are counted, and how many byte sequences one
+# such word stands for.
+REPEAT_DISTANCES = (1, 2)
+REPEAT_WEIGHT = 8
 LATENT = 64
 NEIGHBOURS = 15
 # Similarities are raised to this power, so that the closest texts weigh most.
@@ -29,14 +34,14 @@ THRESHOLD = 0.3
 
 
 class Model(NamedTuple):
-    weights: np.ndarray  # inverse document frequency of each hashed sequence
+    weights: np.ndarray  # inverse document frequency of each count
     projection: np.ndarray
     vectors: np.ndarray  # of the labelled texts, unit length
     labels: np.ndarray
 
 
 def counts(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Damped counts of hashed byte sequences, a row for each text."""
+    """Damped counts of hashed byte sequences and repeated words, a row for each text."""
     size = 1 << HASHED_BITS
     for _, data, offsets in text_slices(texts):
         rows = np.zeros((len(offsets) - 1, size), np.float32)
@@ -48,7 +53,13 @@ def counts(texts: pa.Array) -> Iterator[np.ndarray]:
             inside = np.arange(len(code)) + 2 < offsets[row + 1]
             at = row[inside] * size + (code[inside] >> np.uint32(32 - HASHED_BITS))
             rows = np.bincount(at, minlength=rows.size).reshape(rows.shape).astype(np.float32)
-        yield np.sqrt(rows)
+        words, bounds = word_hashes(data, offsets)
+        owner = np.repeat(np.arange(len(rows)), np.diff(bounds))
+        repeats = []
+        for k in REPEAT_DISTANCES:
+            again = (words[k:] == words[:-k]) & (owner[k:] == owner[:-k])
+            repeats.append(REPEAT_WEIGHT * np.bincount(owner[k:][again], minlength=len(rows)).astype(np.float32))
+        yield np.sqrt(np.column_stack((rows, *repeats)))
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
