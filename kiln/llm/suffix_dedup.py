@@ -199,7 +199,16 @@ def _windows(length: int, buckets: int):
     return windows
 
 
-def _cutter(length: int):
+def _whole_characters(text: memoryview, start: int, end: int) -> tuple[int, int]:
+    """The part of a span that holds whole UTF-8 characters only."""
+    while start < end and text[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(text) and text[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
+def _cutter(length: int, whole_characters: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Join overlapping matches to spans and leave their bytes out."""
         for batch in batches:
@@ -214,6 +223,8 @@ def _cutter(length: int):
                     new = np.flatnonzero(np.concatenate(([True], first[1:] > end[:-1])))
                     found = list(zip(first[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist()))
                 view, at, parts = memoryview(text), 0, []
+                if whole_characters:
+                    found = [_whole_characters(view, a, b) for a, b in found]
                 for a, b in found:
                     parts.append(view[at:a])
                     at = b
@@ -247,20 +258,22 @@ def repeated_runs(documents: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     return scanned.where("settled").unionByName(windows.where("settled")).select("doc_id", "first", "last")
 
 
-def remove_repeated(documents: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
+def remove_repeated(documents: DataFrame, length: int = MATCH_BYTES, whole_characters: bool = False) -> DataFrame:
     """What is left of each text: ``doc_id``, ``spans`` (removed bytes, end exclusive), ``kept`` (bytes).
 
     ``documents`` needs ``doc_id`` (unique) and ``text``; other columns are
     ignored. Strings are judged on the input, so all copies of a repeated
     string go, the first one included. Null and empty texts, and texts shorter
     than ``length``, are kept as they are (null as empty). Cuts may fall inside
-    a character, so ``kept`` is binary. An empty table gives an empty result.
+    a character, so ``kept`` is binary; with ``whole_characters``, characters
+    that are only partly covered stay, and ``kept`` is valid UTF-8. An empty
+    table gives an empty result.
     """
     runs = repeated_runs(documents, length).groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "last")).alias("runs"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
-        _cutter(length), "doc_id long, spans array<struct<start: long, end: long>>, kept binary")
+        _cutter(length, whole_characters), "doc_id long, spans array<struct<start: long, end: long>>, kept binary")
 
 
 def repeated_text_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
