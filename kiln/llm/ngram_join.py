@@ -40,7 +40,7 @@ RANKED_SHINGLES = 200_000
 # Shingles counted together in one task, and index entries in one bucket.
 BLOCK = 4_000_000
 BUCKET_ENTRIES = 1_000_000
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 
 
 def _prefix_length(n: int) -> int:
@@ -172,7 +172,12 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(keep, pa.bool_()))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose full sets are similar enough. Only the texts of the pairs are hashed again."""
+    pairs = materialize(pairs)
+    nodes = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    sets = materialize(texts.join(nodes, texts.doc_id == nodes.node, "left_semi")
+                       .mapInArrow(_full_sets, "node long, shingles binary"))
     with_sets = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
                  .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
     return materialize(with_sets.select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long"))
@@ -206,21 +211,18 @@ def near_copies(documents: DataFrame) -> DataFrame:
     postings = (texts.mapInArrow(_indexer(order, buckets), "bucket long, shingles binary, groups binary")
                 .groupBy("bucket").applyInArrow(_shared_shingles, "shingle long, group_key long"))
     # Members of one group share their whole prefix; the group's name stands for it.
-    crowded = nodes.groupBy("group_key").count().where("count > 1").select(
-        F.col("group_key").alias("shingle"), "group_key")
-    postings = materialize(postings.unionByName(crowded).join(nodes, "group_key").select("shingle", "node", "n"))
-
-    candidates = broadcast_if_small(postings.select("node").distinct())
-    sets = materialize(texts.join(candidates, texts.doc_id == candidates.node, "left_semi")
-                       .mapInArrow(_full_sets, "node long, shingles binary"))
+    crowded = nodes.groupBy("group_key").agg(F.count("*").alias("members"), F.first("n").alias("weight")).where(
+        "members > 1").select(F.col("group_key").alias("shingle"), "group_key", "weight")
+    postings = materialize(postings.withColumn("weight", F.lit(1).cast("long")).unionByName(crowded)
+                           .join(nodes, "group_key").select("shingle", "weight", "node", "n"))
 
     links = spark.createDataFrame([], "a long, b long")
     labels = None
     for turn in range(LEADER_ROUNDS):
         pairs = _with_leaders(_labelled(postings, labels), turn)
-        links = links.unionByName(_linked(pairs, sets))
+        links = links.unionByName(_linked(pairs, texts))
         labels = connected_components(links)
-    links = links.unionByName(_linked(_unconnected(_labelled(postings, labels)), sets))
+    links = links.unionByName(_linked(_unconnected(_labelled(postings, labels)), texts))
     labels = connected_components(links)
 
     classes = nodes.join(labels, "node", "left").select(
@@ -236,6 +238,17 @@ def _labelled(postings: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 
 _COMPATIBLE = f"{OF} * least(n, leader.n) >= {SHARED} * greatest(n, leader.n)"
+# Two sets share at most what their prefixes share and the larger remainder
+# behind a prefix. Most pairs that merely quote the same passage end here.
+_ENOUGH_SHARED = (f"{SHARED + OF} * (shared + ceil({SHARED} / {OF} * greatest(a_size, b_size)) - 1)"
+                  f" >= {SHARED} * (a_size + b_size)")
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    """Candidate pairs that share enough of their prefixes: ``a``, ``b``, ``shared``."""
+    return pairs.groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).agg(
+        F.sum("weight").alias("shared"), F.first("n").alias("a_size"), F.first("leader.n").alias("b_size")).where(
+            _ENOUGH_SHARED).select("a", "b", "shared")
 
 
 def _with_leaders(postings: DataFrame, turn: int) -> DataFrame:
@@ -243,10 +256,8 @@ def _with_leaders(postings: DataFrame, turn: int) -> DataFrame:
     leaders = postings.groupBy("shingle").agg(
         F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("h"), "node", "n", "component")).alias("leader"),
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return (postings.join(leaders, "shingle")
-            .where(f"component <> leader.component and {_COMPATIBLE}")
-            .groupBy("node", "leader.node").agg(F.count("*").alias("shared")).toDF("a", "b", "shared")
-            .groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
+    pairs = postings.join(leaders, "shingle").where(f"component <> leader.component and {_COMPATIBLE}")
+    return _counted(pairs).groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
 
 
 def _unconnected(postings: DataFrame) -> DataFrame:
@@ -255,8 +266,7 @@ def _unconnected(postings: DataFrame) -> DataFrame:
              .where("low < high").select("shingle"))
     left = postings.join(mixed, "shingle")
     right = left.select("shingle", F.struct("node", "n", "component").alias("leader"))
-    return (left.join(right, "shingle").where(f"component < leader.component and {_COMPATIBLE}")
-            .select(F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct())
+    return _counted(left.join(right, "shingle").where(f"component < leader.component and {_COMPATIBLE}")).select("a", "b")
 
 
 def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
