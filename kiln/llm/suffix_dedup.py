@@ -36,6 +36,8 @@ MATCH_BYTES = 400
 SEED_BYTES = 24
 # Bytes of text for which one bucket of the index is kept.
 BUCKET_BYTES = 16_000_000
+# Documents whose lists of unsure runs are sent to every task; more are joined by shuffle.
+SENT_DOCUMENTS = 100_000
 
 RUN = np.dtype([("suffix", "u8"), ("whole", "u8"), ("doc_id", "i8"), ("first", "u4"), ("last", "u4"),
                 ("repeated", "?"), ("met", "?")])
@@ -132,6 +134,10 @@ def _packed(runs: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     yield _pack(settled, -1 - (mix(settled["doc_id"].view(np.uint64)) % np.uint64(buckets)).astype(np.int64))
 
 
+def _in_order(runs: np.ndarray) -> np.ndarray:
+    return runs[np.lexsort((runs["whole"], runs["suffix"]))]
+
+
 class SuffixLevels:
     """Sorted suffix arrays of geometric sizes, each scanned by every later batch."""
 
@@ -140,7 +146,7 @@ class SuffixLevels:
 
     def add(self, batch: np.ndarray) -> None:
         """Scan a batch against all levels, marking matches on both sides, then add it."""
-        batch = np.sort(batch, order=["suffix", "whole"])
+        batch = _in_order(batch)
         for level in self.levels:
             for one, other in ((level, batch), (batch, level)):
                 at = np.minimum(np.searchsorted(other["suffix"], one["suffix"]), len(other) - 1)
@@ -149,11 +155,10 @@ class SuffixLevels:
         if len(batch):
             self.levels.append(batch)
         while len(self.levels) > 1 and len(self.levels[-2]) < 2 * len(self.levels[-1]):
-            self.levels.append(np.sort(
-                np.concatenate((self.levels.pop(), self.levels.pop())), order=["suffix", "whole"], kind="stable"))
+            self.levels.append(_in_order(np.concatenate((self.levels.pop(), self.levels.pop()))))
 
     def merged(self) -> np.ndarray:
-        return np.sort(np.concatenate([np.zeros(0, RUN), *self.levels]), order=["suffix", "whole"], kind="stable")
+        return _in_order(np.concatenate([np.zeros(0, RUN), *self.levels]))
 
 
 def _scan_bucket(table: pa.Table) -> pa.Table:
@@ -251,7 +256,7 @@ def repeated_runs(documents: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     scanned = materialize(texts.mapInArrow(index, PACKED_SCHEMA).groupBy("bucket")
                           .applyInArrow(_scan_bucket, RUN_SCHEMA))
     unsure = broadcast_if_small(scanned.where("not settled").groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "last")).alias("runs")))
+        F.collect_list(F.struct("first", "last")).alias("runs")), SENT_DOCUMENTS)
     windows = (texts.join(unsure, "doc_id").select("doc_id", "text", "runs")
                .mapInArrow(_windows(length, buckets), PACKED_SCHEMA).groupBy("bucket")
                .applyInArrow(_scan_bucket, RUN_SCHEMA))
