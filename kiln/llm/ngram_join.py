@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm.graph import connected_components
-from kiln.llm.text_hashing import mix, shingle_sets
+from kiln.llm.text_hashing import mix, shingle_sets, small_batches
 from kiln.session import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 5
@@ -38,7 +38,7 @@ SHARED, OF = 3, 4
 # ones are ordered by hash: any order gives the same links.
 RANKED_SHINGLES = 200_000
 # Shingles counted together in one task, and index entries in one bucket.
-BLOCK = 4_000_000
+BLOCK = 2_000_000
 BUCKET_ENTRIES = 1_000_000
 LEADER_ROUNDS = 2
 
@@ -192,6 +192,11 @@ def near_copies(documents: DataFrame) -> DataFrame:
     shingle; null and empty texts have no shingles and link with nothing. An
     empty table gives an empty result.
     """
+    with small_batches(documents.sparkSession):
+        return _near_copies(documents)
+
+
+def _near_copies(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ranked = (texts.select("text").mapInArrow(_frequent_shingles, "shingle long, n long")

@@ -9,9 +9,11 @@ any substring is a difference of two running sums times a power.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # Bytes of text hashed at once; a longer document is hashed on its own.
 SLICE_BYTES = 2_000_000
@@ -20,6 +22,22 @@ BASE = 0x9E3779B97F4A7C55  # odd, so it has an inverse modulo 2**64
 BASE_INVERSE = pow(BASE, -1, 2**64)
 CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+# Rows that Spark hands to Python at once where each row may hold kilobytes.
+BATCH_ROWS = 1_000
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> Iterator[None]:
+    """Jobs run inside use Arrow batches of at most ``rows`` rows, to bound the memory of wide ones."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
