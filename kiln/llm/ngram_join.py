@@ -12,7 +12,7 @@ shingles is 0.75 or more. The join is a grouped prefix join:
    They are expanded to their distinct sets, and these are compared in full.
 
 Groups of many near copies are never expanded into all their pairs: a few
-rounds compare each set only with one leader, and afterwards every candidate
+rounds compare each set only with a few leaders, and afterwards every candidate
 pair whose two sides are not yet connected is compared. Components are
 therefore exact. Shingles are compared by 64-bit hashes.
 """
@@ -34,55 +34,49 @@ from kiln.session import broadcast_if_small, materialize
 SHINGLE_WORDS = 5
 # Similarity of 3/4, kept as integers so that comparisons are exact.
 SHARED, OF = 3, 4
-# Most frequent shingles whose counts every task gets (16 bytes each). Rarer
-# ones are ordered by hash: any order gives the same links.
-RANKED_SHINGLES = 200_000
-# Shingles counted together in one task, and index entries in one bucket.
-BLOCK = 2_000_000
+# Shingles are counted in a table of so many cells, which every task gets. Several
+# share a cell, so rare ones are told apart by hash only: any order that all
+# documents agree on gives the same links, a better one fewer candidates.
+COUNT_BITS = 21
+CHUNKS = 64
+# Index entries in one bucket.
 BUCKET_ENTRIES = 1_000_000
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 3
+LEADERS = 8
 
 
 def _prefix_length(n: int) -> int:
-    return n - -(-SHARED * n // OF) + 1
+    return n - -(-SHARED * n // OF) + 1 if n else 0
 
 
-def _frequent_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles found in three or more documents of a block, with their counts."""
-    held: list[np.ndarray] = []
+def _cell(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
-    def flush() -> pa.RecordBatch:
-        found, counts = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)]), return_counts=True)
-        keep = counts >= 3
-        held.clear()
-        return pa.record_batch({"shingle": found[keep].view(np.int64), "n": counts[keep].astype(np.int64)})
 
-    size = 0
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of documents per cell of the count table, in chunks of the table."""
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
     for batch in batches:
-        for shingles in shingle_sets(batch.column("text"), SHINGLE_WORDS):
-            held.append(shingles)
-            size += len(shingles)
-            if size >= BLOCK:
-                yield flush()
-                size = 0
-    yield flush()
+        found = [np.zeros(0, np.uint64), *shingle_sets(batch.column("text"), SHINGLE_WORDS)]
+        counts += np.bincount(_cell(np.concatenate(found)), minlength=len(counts))
+    chunks = np.minimum(counts, 2**32 - 1).astype(np.uint32).reshape(CHUNKS, -1)
+    yield pa.record_batch({"chunk": np.arange(CHUNKS), "counts": pa.array([c.tobytes() for c in chunks], pa.binary())})
+
+
+def _add_counts(table: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(c.as_buffer(), np.uint32).astype(np.int64) for c in table.column("counts"))
+    return pa.table({"chunk": table.column("chunk")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
 
 class _Order:
-    """The global shingle order: by count among the ranked shingles, then by hash."""
+    """The global shingle order: by documents in the shingle's cell, then by hash."""
 
-    def __init__(self, shingles: np.ndarray, counts: np.ndarray):
-        order = np.argsort(shingles)
-        self.shingles, self.counts = shingles[order], counts[order]
+    def __init__(self, chunks: pa.Table):
+        parts = chunks.sort_by("chunk").column("counts").to_pylist()
+        self.counts = np.frombuffer(b"".join(parts), np.int64) if parts else np.zeros(1 << COUNT_BITS, np.int64)
 
     def prefix(self, shingles: np.ndarray) -> np.ndarray:
-        if not len(shingles):
-            return shingles
-        counts = np.zeros(len(shingles), np.int64)
-        if len(self.shingles):
-            at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
-            counts = np.where(self.shingles[at] == shingles, self.counts[at], 0)
-        return shingles[np.lexsort((shingles, counts))][: _prefix_length(len(shingles))]
+        return shingles[np.lexsort((shingles, self.counts[_cell(shingles)]))][: _prefix_length(len(shingles))]
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -199,11 +193,9 @@ def near_copies(documents: DataFrame) -> DataFrame:
 def _near_copies(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ranked = (texts.select("text").mapInArrow(_frequent_shingles, "shingle long, n long")
-              .groupBy("shingle").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "shingle").limit(RANKED_SHINGLES).toArrow())
-    order = spark.sparkContext.broadcast(_Order(
-        ranked.column("shingle").to_numpy().view(np.uint64), ranked.column("n").to_numpy()))
+    counted = (texts.select("text").mapInArrow(_count_shingles, "chunk long, counts binary")
+               .groupBy("chunk").applyInArrow(_add_counts, "chunk long, counts binary"))
+    order = spark.sparkContext.broadcast(_Order(counted.toArrow()))
 
     profiles = materialize(texts.mapInArrow(
         _profiler(order), "doc_id long, n_shingles long, set_key binary, group_key long"))
@@ -250,28 +242,42 @@ _ENOUGH_SHARED = (f"{SHARED + OF} * (shared + ceil({SHARED} / {OF} * greatest(a_
 
 
 def _counted(pairs: DataFrame) -> DataFrame:
-    """Candidate pairs that share enough of their prefixes: ``a``, ``b``, ``shared``."""
+    """Candidate pairs that share enough of their prefixes: ``a``, ``b``."""
     return pairs.groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).agg(
         F.sum("weight").alias("shared"), F.first("n").alias("a_size"), F.first("leader.n").alias("b_size")).where(
-            _ENOUGH_SHARED).select("a", "b", "shared")
+            _ENOUGH_SHARED).select("a", "b")
 
 
 def _with_leaders(postings: DataFrame, turn: int) -> DataFrame:
-    """Pair each node with the leader, from another component, that it shares most shingles with."""
+    """Pair each node with up to ``LEADERS`` nodes of other components that it shares shingles with.
+
+    The leaders are chosen by hash, so nodes with many shingles in common meet the same ones.
+    """
     leaders = postings.groupBy("shingle").agg(
-        F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("h"), "node", "n", "component")).alias("leader"),
+        F.array(*(F.min(F.struct(F.xxhash64("node", F.lit(turn * LEADERS + k)).alias("h"), "node", "n", "component"))
+                  for k in range(LEADERS))).alias("leaders"),
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    pairs = postings.join(leaders, "shingle").where(f"component <> leader.component and {_COMPATIBLE}")
-    return _counted(pairs).groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+    pairs = (postings.join(leaders, "shingle")
+             .withColumn("leader", F.explode(F.array_distinct("leaders"))).drop("leaders")
+             .where(f"component <> leader.component and {_COMPATIBLE}"))
+    return _counted(pairs)
 
 
 def _unconnected(postings: DataFrame) -> DataFrame:
-    """All candidate pairs whose sides are in different components."""
+    """All candidate pairs whose sides are in different components.
+
+    Nodes of one component and size are filtered as a group, by the shingles
+    that any of them has, and expanded to their members afterwards.
+    """
     mixed = (postings.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("shingle"))
-    left = postings.join(mixed, "shingle")
+    left = postings.join(mixed, "shingle").groupBy("shingle", "component", "n").agg(F.max("weight").alias("weight"))
+    left = left.withColumn("node", F.struct("component", "n"))
     right = left.select("shingle", F.struct("node", "n", "component").alias("leader"))
-    return _counted(left.join(right, "shingle").where(f"component < leader.component and {_COMPATIBLE}")).select("a", "b")
+    groups = _counted(left.join(right, "shingle").where(f"component < leader.component and {_COMPATIBLE}"))
+    members = postings.select("node", F.struct("component", "n").alias("group")).distinct()
+    return (groups.join(members.toDF("one", "a"), "a").join(members.toDF("other", "b"), "b")
+            .select(F.col("one").alias("a"), F.col("other").alias("b")))
 
 
 def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
