@@ -216,7 +216,7 @@ def inject_faults(
     )
 
 
-# The rule each fault kind breaks first.
+# The rule each fault kind should break first, reported for kinds without rows.
 FAULT_FIRST_RULE = {
     "null_machine_id": 1,
     "high_temperature": 2,
@@ -228,19 +228,20 @@ FAULT_FIRST_RULE = {
 
 
 def fault_detection_summary(damaged: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per fault kind: rows damaged, rows the rules reject, and the rule they should fail first.
+    """Per fault kind: rows damaged, rows the rules reject, and the first rule they fail.
 
     All six kinds appear, with zero counts when a kind was never drawn.
     ``untouched_invalid`` is not part of the output; callers check it with
     :func:`untouched_invalid_rows`.
     """
-    judged = validate_events(damaged, rules).select("fault", F.col("is_valid").alias("ok"))
+    judged = validate_events(damaged, rules).select("fault", F.col("is_valid").alias("ok"), "failed_rule")
     counts = (
         judged.filter(F.col("fault").isNotNull())
         .groupBy("fault")
         .agg(
             F.count(F.lit(1)).alias("injected_rows"),
             F.count_if(~F.col("ok")).alias("rejected_rows"),
+            F.min("failed_rule").alias("broken"),
         )
     )
     kinds = damaged.sparkSession.createDataFrame(
@@ -253,7 +254,7 @@ def fault_detection_summary(damaged: DataFrame, rules: Rules = Rules()) -> DataF
             "fault",
             F.coalesce("injected_rows", F.lit(0)).cast("long").alias("injected_rows"),
             F.coalesce("rejected_rows", F.lit(0)).cast("long").alias("rejected_rows"),
-            "first_rule",
+            F.coalesce("broken", "first_rule").cast("int").alias("first_rule"),
         )
         .orderBy("first_rule")
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.config import RULE_NAMES
 from kiln.functions.numeric import rate_pct, round_half_up
 from kiln.functions.time import minute_start, parse_event_time
 
@@ -114,19 +115,18 @@ def flow_report(health: DataFrame) -> DataFrame:
     Landing shows the bronze figures: files are counted by
     ``landing_file_count``, not here.
     """
+    raw_mark, silver_mark = F.col("last_bronze_timestamp"), mark_text("last_silver_event_time")
     rate_text = F.concat(F.lit("Quality rate: "), F.col("quality_rate_pct").cast("string"), F.lit("%"))
     rows = _rows(
         FLOW_FIELDS,
-        (F.lit(1), F.lit("Landing"), F.lit("landing/"), F.col("bronze_rows"),
-         F.col("last_bronze_timestamp"), F.lit("Machines land JSON files")),
-        (F.lit(2), F.lit("Bronze (Raw)"), F.lit("tables/bronze_events"), F.col("bronze_rows"),
-         F.col("last_bronze_timestamp"), F.lit("Every record ingested unchanged, bad ones kept")),
-        (F.lit(3), F.lit("Silver (Clean)"), F.lit("tables/silver_events"), F.col("silver_rows"),
-         mark_text("last_silver_event_time"), F.lit("Typed and validated; invalid rows removed")),
-        (F.lit(4), F.lit("Gold (Metrics)"), F.lit("tables/gold_machine_metrics"), F.col("gold_window_rows"),
-         mark_text("last_gold_window_end"), F.lit("One-minute metrics per machine")),
-        (F.lit(5), F.lit("Rejected"), F.lit("removed by silver"), F.col("rejected_rows"),
-         mark_text("last_silver_event_time"), rate_text),
+        (F.lit(1), F.lit("landing"), F.lit("landing"), F.col("bronze_rows"), raw_mark, F.lit("readings sent")),
+        (F.lit(2), F.lit("bronze"), F.lit("tables/bronze_events"), F.col("bronze_rows"), raw_mark,
+         F.lit("readings as sent")),
+        (F.lit(3), F.lit("silver"), F.lit("tables/silver_events"), F.col("silver_rows"), silver_mark,
+         F.lit(f"readings that pass rules 1 to {len(RULE_NAMES)}")),
+        (F.lit(4), F.lit("gold"), F.lit("tables/gold_machine_metrics"), F.col("gold_window_rows"),
+         mark_text("last_gold_window_end"), F.lit("machine minutes")),
+        (F.lit(5), F.lit("rejects"), F.lit("tables/bronze_events"), F.col("rejected_rows"), silver_mark, rate_text),
     )
     return (
         health.select(F.inline(rows))
@@ -177,17 +177,15 @@ def ingestion_activity(silver: DataFrame) -> DataFrame:
 def approx_active_machines(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Readings per minute and an HyperLogLog estimate of distinct machines.
 
-    Works on streams (where exact distinct counts are not supported) and needs
+    Works on streams with a watermark (where exact distinct counts are not supported) and needs
     constant memory per minute however large the fleet. The relative standard
     error is ``rsd``; small fleets are counted exactly by the sketch.
     """
+    estimate = F.greatest(F.approx_count_distinct("machine_id", rsd), F.lit(1)).cast("long")
     return (
-        silver.groupBy(minute_start("event_time").alias("minute"))
-        .agg(
-            F.count(F.lit(1)).alias("event_count"),
-            F.greatest(F.approx_count_distinct("machine_id", rsd), F.lit(1)).cast("long").alias("active_machines_estimate"),
-        )
-        .orderBy("minute")
+        silver.groupBy(F.window("event_time", "1 minute").alias("w"))
+        .agg(F.count(F.lit(1)).alias("event_count"), estimate.alias("active_machines_estimate"))
+        .select(F.col("w.start").alias("minute"), "event_count", "active_machines_estimate")
     )
 
 
@@ -216,12 +214,8 @@ def vibration_trend(gold: DataFrame) -> DataFrame:
 
 
 def alert_type(overheating: Column, errors: Column) -> Column:
-    return (
-        F.when(overheating & (errors > 0), F.lit("OVERHEATING + ERROR"))
-        .when(overheating, F.lit("OVERHEATING"))
-        .when(errors > 0, F.lit("ERROR"))
-        .otherwise(F.lit("OK"))
-    )
+    """The conditions that hold, joined by " + "."""
+    return F.concat_ws(" + ", F.when(overheating, "OVERHEATING"), F.when(errors > 0, "ERROR"))
 
 
 def alerts(gold: DataFrame) -> DataFrame:

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from kiln.config import DEFAULT_FAULT_RATE, GoldSettings, Rules
 from kiln.functions.numeric import rate_pct
 from kiln.operators import explore, metrics, quality, reports
-from kiln.schemas import BRONZE_SCHEMA, EVENT_FIELDS, RUN_LOG_SCHEMA
-from kiln.session import spread, work_dir
+from kiln.schemas import BRONZE_SCHEMA, EVENT_FIELDS, RUN_LOG_SCHEMA, SILVER_SCHEMA
+from kiln.session import work_dir
 from kiln.sources.landing import read_events, write_events as land_events
-from kiln.sources.tables import TABLE_FORMAT, stream_table
+from kiln.sources.tables import TABLE_FORMAT, read_table, stream_table
 from kiln.streaming import accounting
 from kiln.streaming.layers import run_available, silver_stream
 
@@ -36,9 +36,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze as ingested, spread over the cores when the files are few."""
-    raw = spark.read.parquet(table_path(tables_dir, "sensor_readings")).select(*RAW_COLUMNS)
-    return spread(raw, "machine_id", "timestamp")
+    """Bronze as ingested."""
+    return spark.read.parquet(table_path(tables_dir, "sensor_readings")).select(*RAW_COLUMNS)
 
 
 def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,9 +148,11 @@ def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refine_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream bronze through the silver rules into a silver table; return that table."""
     root = work_dir(spark, "silver")
-    src = stream_table(spark, tables_dir, BRONZE_SCHEMA, glob="sensor_readings.parquet")
+    # A pattern, since Spark streams a folder by its plain path but a single file only by a pattern.
+    table = table_path(tables_dir, "sensor_readings")
+    src = stream_table(spark, f"{table[:-1]}[{table[-1]}]", BRONZE_SCHEMA)
     run_available(silver_stream(src), f"{root}/silver_events", f"{root}/_checkpoint", "silver")
-    return spark.read.format(TABLE_FORMAT).load(f"{root}/silver_events")
+    return read_table(spark, f"{root}/silver_events", SILVER_SCHEMA)
 
 
 def write_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +227,7 @@ def ingestion_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_active_machines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_active_machines(silver(spark, tables_dir))
+    return reports.approx_active_machines(silver(spark, tables_dir)).orderBy("minute")
 
 
 def temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

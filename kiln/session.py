@@ -91,24 +91,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     small = materialize(df)
     return F.broadcast(small) if small.count() <= max_rows else small
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give a narrow scan at least one partition per core before row-wise work.
-
-    A small input (one file with a few row groups) scans in fewer tasks than
-    the cluster has cores, and every per-row expression after it inherits
-    that. Then the rows are hash-partitioned on ``keys`` (all columns by
-    default): deterministic, so a retried task reads the same rows, and no
-    sort is needed. A large input already scans in many tasks and is
-    returned unchanged.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < target
-    except Exception:
-        # Sessions without access to the underlying RDD (Spark Connect) keep the scan as is.
-        return df
-    if not narrow:
-        return df
-    return df.repartition(target, *[F.col(k) for k in (keys or df.columns)])

@@ -59,12 +59,9 @@ def stream_table(
     path: str,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
-    glob: str | None = None,
 ) -> DataFrame:
-    """Newly committed rows of a table, as a stream; ``glob`` limits the file names read."""
+    """Newly committed rows of a table, as a stream; ``path`` is a folder or a pattern."""
     r = spark.readStream.schema(schema)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.format(TABLE_FORMAT).load(path)

@@ -6,62 +6,42 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from kiln.config import Rules
 from kiln.functions.time import parse_event_time
 from kiln.operators.quality import clean_events, normalize_events, validate_events
 from kiln.schemas import EVENT_SCHEMA
 
+RULES = Rules()
+
+# A made-up valid reading in the middle of every range.
 BASE = {
-    "machine_id": "machine_01",
-    "temperature": 72.4,
-    "humidity": 45.1,
-    "vibration": 2.3,
-    "status": "running",
-    "timestamp": "2026-07-07T15:04:05Z",
+    "machine_id": "press_7",
+    "temperature": sum(RULES.temperature) / 2,
+    "humidity": sum(RULES.humidity) / 2,
+    "vibration": sum(RULES.vibration) / 2,
+    "status": RULES.statuses[0],
+    "timestamp": "2026-03-02T06:30:00Z",
 }
 
+
+def _range_cases(field, rule):
+    """A measure passes on its bounds and fails just past them, and when it is null or NaN."""
+    low, high = getattr(RULES, field)
+    passing = [({field: value}, None) for value in (low, high)]
+    return passing + [({field: value}, rule) for value in (low - 0.1, high + 0.1, None, float("nan"))]
+
+
 # (change to the base reading, expected first failing rule or None when valid)
 CASES = [
-    ({}, None),
-    ({"machine_id": None}, 1),
-    ({"temperature": 999.0}, 2),
-    ({"temperature": -21.0}, 2),
-    ({"humidity": 150.0}, 3),
-    ({"humidity": -1.0}, 3),
-    ({"vibration": 75.0}, 4),
-    ({"status": "melting"}, 5),
-    ({"timestamp": "abc"}, 6),
-    ({"timestamp": None}, 6),
-    ({"status": "running"}, None),
-    ({"status": "idle"}, None),
-    ({"status": "error"}, None),
-    # exact bounds pass
-    ({"temperature": -20.0}, None),
-    ({"temperature": 150.0}, None),
-    ({"humidity": 0.0}, None),
-    ({"humidity": 100.0}, None),
-    ({"vibration": 0.0}, None),
-    ({"vibration": 50.0}, None),
-    # just past the bounds fail
-    ({"temperature": 150.1}, 2),
-    ({"humidity": 100.1}, 3),
-    ({"vibration": -0.1}, 4),
-    ({"vibration": 50.1}, 4),
-    # empty id passes; case is ignored but spaces are not
+    *(case for rule, field in ((2, "temperature"), (3, "humidity"), (4, "vibration")) for case in _range_cases(field, rule)),
+    *(({"status": change(status)}, None) for status in RULES.statuses for change in (str.lower, str.upper, str.title)),
+    *(({"status": status}, 5) for status in (" running", "running ", "", None, "paused")),
     ({"machine_id": ""}, None),
-    ({"status": "RUNNING"}, None),
-    ({"status": "Idle"}, None),
-    ({"status": " running"}, 5),
-    ({"status": "running "}, 5),
-    ({"status": None}, 5),
-    ({"status": ""}, 5),
-    # null and NaN measures fail their rule
-    ({"temperature": None}, 2),
-    ({"temperature": float("nan")}, 2),
-    ({"humidity": None}, 3),
-    ({"vibration": float("nan")}, 4),
+    ({"machine_id": None}, 1),
+    *(({"timestamp": text}, 6) for text in (None, "", "yesterday")),
     # earlier rules win
-    ({"machine_id": None, "timestamp": "abc"}, 1),
-    ({"humidity": 150.0, "status": "melting"}, 3),
+    ({"machine_id": None, "timestamp": "yesterday"}, 1),
+    ({"vibration": -5.0, "status": "paused"}, 4),
 ]
 
 
