@@ -149,9 +149,24 @@ def _shared_shingles(table: pa.Table) -> pa.Table:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles, and an outline: how many of them start with each byte (255 at most)."""
     for batch in batches:
-        sets = [s.tobytes() for s in shingle_sets(batch.column("text"), SHINGLE_WORDS)]
-        yield pa.record_batch({"node": batch.column("doc_id"), "shingles": pa.array(sets, pa.binary())})
+        sets = list(shingle_sets(batch.column("text"), SHINGLE_WORDS))
+        outlines = [np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=256), 255)
+                    .astype(np.uint8).tobytes() for s in sets]
+        yield pa.record_batch({"node": batch.column("doc_id"), "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
+                               "outline": pa.array(outlines, pa.binary())})
+
+
+def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop pairs whose outlines alone differ in more shingles than similar sets can."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16)
+                for name in ("x", "y"))
+        differ = np.abs(x - y).sum(axis=1)
+        size = batch.column("size").to_numpy()
+        yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(
+            pa.array((SHARED + OF) * differ <= (OF - SHARED) * size))
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,10 +186,15 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = materialize(pairs)
     nodes = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     sets = materialize(texts.join(nodes, texts.doc_id == nodes.node, "left_semi")
-                       .mapInArrow(_full_sets, "node long, shingles binary"))
-    with_sets = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-                 .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
-    return materialize(with_sets.select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long"))
+                       .mapInArrow(_full_sets, "node long, shingles binary, outline binary"))
+
+    def joined(pairs: DataFrame, column: str) -> DataFrame:
+        own = sets.select("node", F.col(column).alias("value"), (F.length("shingles") / 8).cast("long").alias("n"))
+        return pairs.join(own.toDF("a", "x", "x_size"), "a").join(own.toDF("b", "y", "y_size"), "b").select(
+            "a", "b", "x", "y", (F.col("x_size") + F.col("y_size")).alias("size"))
+
+    close = materialize(joined(pairs, "outline").mapInArrow(_plausible, "a long, b long"))
+    return materialize(joined(close, "shingles").mapInArrow(_similar, "a long, b long"))
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
