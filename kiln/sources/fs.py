@@ -23,6 +23,16 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether any file that Spark would read lies under ``path``; the listing stops at the first."""
+    fs, p = _fs_path(spark, path)
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if not files.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def file_count(spark: SparkSession, path: str) -> int:
     """Files under ``path`` at any depth, empty ones included, folders not counted.
 

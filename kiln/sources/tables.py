@@ -5,22 +5,33 @@ commit log (``_spark_metadata``) that readers trust, which is what makes a
 restarted stream add no row twice. A folder therefore has exactly one
 writer: the streaming layers are written only by their query, and the run
 log only by batch appends.
+
+A commit log hides every file it does not name. A layer that held rows before
+its first stream therefore keeps them where they are, without a log, and its
+stream appends to a folder of its own inside; reads return both.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from kiln.config import Layout
 from kiln.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, RUN_LOG_SCHEMA, SILVER_SCHEMA
-from kiln.sources.fs import exists, mkdirs
+from kiln.sources.fs import exists, holds_data, mkdirs
 
 # Storage format of the layer tables. A format whose sink keeps a commit log
 # (Parquet through Spark's file sink, or a table format such as Delta Lake
 # when installed) gives exactly-once appends and restarts.
 TABLE_FORMAT = "parquet"
 
+# Where a stream appends in a table that held rows before. The underscore keeps
+# a plain read of the table's folder from listing it.
+STREAMED = "_streamed"
+COMMIT_LOG = "_spark_metadata"
+
 LAYER_SCHEMAS = {
     "bronze": BRONZE_SCHEMA,
     "silver": SILVER_SCHEMA,
@@ -40,6 +51,21 @@ def layer_path(layout: Layout, layer: str) -> str:
     return {"bronze": layout.bronze, "silver": layout.silver, "gold": layout.gold, "runs": layout.runs}[layer]
 
 
+def _parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders that make up a table, the one its stream appends to last."""
+    streamed = f"{path.rstrip('/')}/{STREAMED}"
+    return [path, streamed] if exists(spark, streamed) else [path]
+
+
+def stream_target(spark: SparkSession, path: str) -> str:
+    """The folder a stream into the table at ``path`` writes to."""
+    return _parts(spark, path)[-1]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Batch snapshot of a table with its fixed schema; empty when the folder is missing.
 
@@ -47,7 +73,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.format(TABLE_FORMAT).schema(schema).load(path)
+    reader = spark.read.format(TABLE_FORMAT).schema(schema)
+    return _union([reader.load(part) for part in _parts(spark, path)])
 
 
 def read_layer(spark: SparkSession, layout: Layout, layer: str) -> DataFrame:
@@ -64,7 +91,7 @@ def stream_table(
     r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.format(TABLE_FORMAT).load(path)
+    return _union([r.format(TABLE_FORMAT).load(part) for part in _parts(spark, path)])
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -75,10 +102,17 @@ def append_rows(df: DataFrame, path: str) -> None:
 def ensure_layers(spark: SparkSession, layout: Layout) -> list[str]:
     """Make every layer folder and the landing folders exist; never touches existing data.
 
-    A missing folder is created empty; an existing one is left exactly as it
-    is. Returns the folders that were created. Safe to repeat.
+    A missing folder is created empty; the files of an existing one are left
+    exactly as they are. A layer with rows that no stream wrote gets a folder
+    for its stream inside. Returns the folders that were created. Safe to repeat.
     """
     created = []
+    for layer in (layout.bronze, layout.silver, layout.gold):
+        streamed = f"{layer}/{STREAMED}"
+        logged = exists(spark, f"{layer}/{COMMIT_LOG}") or exists(spark, streamed)
+        if exists(spark, layer) and not logged and holds_data(spark, layer):
+            mkdirs(spark, streamed)
+            created.append(streamed)
     folders = [layout.bronze, layout.silver, layout.gold, layout.runs]
     folders += [layout.landing_dir(name) for name, _ in layout.landing_layouts]
     for folder in folders:

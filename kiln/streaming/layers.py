@@ -29,7 +29,7 @@ from kiln.operators.quality import clean_events
 from kiln.operators.reports import alerts
 from kiln.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 from kiln.sources.landing import stream_events
-from kiln.sources.tables import TABLE_FORMAT, ensure_layers, stream_table
+from kiln.sources.tables import TABLE_FORMAT, ensure_layers, stream_table, stream_target
 
 OUTPUT_METRIC = "rows_out"
 
@@ -76,7 +76,7 @@ def run_available(
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(path)
+        .start(stream_target(df.sparkSession, path))
     )
     q.awaitTermination()
     run = StreamRun(name=name, progress=list(q.recentProgress))

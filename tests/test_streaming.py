@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import types as T
 
 from kiln.config import GoldSettings, Layout
-from kiln.schemas import GOLD_SCHEMA, SILVER_SCHEMA
-from kiln.sources.tables import read_layer, read_table
+from kiln.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
+from kiln.sources.tables import ensure_layers, read_layer, read_table
 from kiln.streaming import accounting
 from kiln.streaming.layers import aggregate_gold, ingest_bronze, progress_table
 from kiln.streaming.runs import log_run, run_pipeline
@@ -129,3 +129,31 @@ def test_logged_runs_and_failure(spark, scratch):
         log_run(spark, layout, settings=GoldSettings(window="one minute"))
     runs = read_layer(spark, layout, "runs").orderBy("run_timestamp").collect()
     assert [r.status for r in runs] == ["success", "failed"]
+    # What finished before the failure counts as added, so the log adds up after a retry.
+    assert (runs[1].bronze_rows_added, runs[1].silver_rows_added, runs[1].gold_windows_added) == (1, 1, 0)
+    last = log_run(spark, layout).first()
+    runs = read_layer(spark, layout, "runs").collect()
+    assert sum(r.bronze_rows_added for r in runs) == last.bronze_rows_total == 12
+    assert sum(r.silver_rows_added for r in runs) == last.silver_rows_total == 11
+    assert sum(r.gold_windows_added for r in runs) == last.gold_windows_total
+    assert sum(r.landing_files_added for r in runs) == 2
+
+
+def test_rows_from_before_the_first_run_stay(spark, scratch):
+    layout = Layout(scratch)
+    earlier = [(f"m{i}", 70.0, 40.0, 1.0, "running", f"2026-03-02T09:0{i}:00Z", "earlier.jsonl", at(9, 30))
+               for i in range(5)]
+    bronze = spark.createDataFrame(earlier, "machine_id string, temperature double, humidity double, vibration double, "
+                                            "status string, timestamp string, source_file string, ingested_at timestamp")
+    bronze.select(*BRONZE_SCHEMA.names).write.parquet(layout.bronze)
+    assert f"{layout.bronze}/_streamed" in ensure_layers(spark, layout)
+    assert ensure_layers(spark, layout) == []
+    assert read_layer(spark, layout, "bronze").count() == 5
+    for run, machine in enumerate(("new", "newer"), start=1):
+        _land(scratch, f"lines/{machine}.jsonl", _event(machine, f"2026-03-02T10:0{run}:00Z") + "\n")
+        result = run_pipeline(spark, layout)
+        assert (result.bronze_total, result.silver_total) == (5 + run, 5 + run)
+        assert result.silver.output_rows == (6 if run == 1 else 1)
+    for layer in ("bronze", "silver"):
+        machines = sorted(r.machine_id for r in read_layer(spark, layout, layer).collect())
+        assert machines == ["m0", "m1", "m2", "m3", "m4", "new", "newer"]
