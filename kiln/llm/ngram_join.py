@@ -184,6 +184,8 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough. Only the texts of the pairs are hashed again."""
     pairs = materialize(pairs)
+    if pairs.isEmpty():
+        return pairs
     nodes = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     sets = materialize(texts.join(nodes, texts.doc_id == nodes.node, "left_semi")
                        .mapInArrow(_full_sets, "node long, shingles binary, outline binary"))
@@ -233,25 +235,31 @@ def _near_copies(documents: DataFrame) -> DataFrame:
     postings = materialize(postings.withColumn("weight", F.lit(1).cast("long")).unionByName(crowded)
                            .join(nodes, "group_key").select("shingle", "weight", "node", "n"))
 
-    links = spark.createDataFrame([], "a long, b long")
     labels = None
     for turn in range(LEADER_ROUNDS):
-        pairs = _with_leaders(_labelled(postings, labels), turn)
-        links = links.unionByName(_linked(pairs, texts))
-        labels = connected_components(links)
-    links = links.unionByName(_linked(_unconnected(_labelled(postings, labels)), texts))
-    labels = connected_components(links)
-
-    classes = nodes.join(labels, "node", "left").select(
-        "set_key", F.coalesce("component", "node").alias("component_id"))
+        links = _linked(_with_leaders(_labelled(postings, labels), turn), texts)
+        if links.isEmpty():
+            break
+        labels = _merged(labels, links)
+    links = _linked(_unconnected(_labelled(postings, labels)), texts)
+    if not links.isEmpty():
+        labels = _merged(labels, links)
+
+    classes = _labelled(nodes, labels).select("set_key", F.col("component").alias("component_id"))
     return profiles.join(classes, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _labelled(postings: DataFrame, labels: DataFrame | None) -> DataFrame:
+def _merged(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Components after more links; the ones so far enter as a link from each node to its component."""
+    return connected_components(links if labels is None else links.unionByName(labels.toDF("a", "b")))
+
+
+def _labelled(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Add each node's component so far, which is the node itself while nothing links to it."""
     if labels is None:
-        return postings.withColumn("component", F.col("node"))
-    return postings.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        return rows.withColumn("component", F.col("node"))
+    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 _COMPATIBLE = f"{OF} * least(n, leader.n) >= {SHARED} * greatest(n, leader.n)"
