@@ -8,9 +8,9 @@ changes between the alphabet's halves (runs) and whether neighbours depend on
 each other (serial correlation).
 
 How random ordinary text can look depends on its length. The yardstick is
-therefore the rest of the documents in which such strings stand: their letters,
-cut into pieces as long as the string. A string's p-value is the share of
-pieces of about its length that look at least as random. The
+therefore the letters of all documents, cut into pieces once for every band of
+lengths that such strings have. A string's p-value is the share of pieces of
+about its length that look at least as random. The
 Benjamini-Hochberg procedure over all strings then keeps the expected share of
 false finds below a limit. Everything is DataFrame operations.
 """
@@ -67,13 +67,11 @@ def _matches(text: Column, kind: str, pattern: str, group: int) -> Column:
 
 
 def _matched(documents: DataFrame) -> DataFrame:
-    """Texts with matches: ``doc_id``, ``found`` (array), and ``letters`` of those with long runs."""
+    """Texts with matches: ``doc_id``, ``found`` (array)."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
     kinds = {kind: F.coalesce(_matches(F.col("text"), kind, pattern, group), F.array())
              for kind, (pattern, group, _) in PATTERNS.items()}
-    letters = F.when(F.col("text").rlike(LONG_RUN), F.regexp_replace("text", NO_LETTERS, ""))
-    return texts.select("doc_id", F.concat(*kinds.values()).alias("found"), letters.alias("letters")).where(
-        F.size("found") > 0)
+    return texts.select("doc_id", F.concat(*kinds.values()).alias("found")).where(F.size("found") > 0)
 
 
 def _placed(matched: DataFrame) -> DataFrame:
@@ -87,34 +85,49 @@ def _placed(matched: DataFrame) -> DataFrame:
         "doc_id", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value")
 
 
-def _ordinary(matched: DataFrame) -> DataFrame:
-    """Letters of the documents with long runs, in pieces as long as these: ``value``."""
-    lengths = F.array_distinct(F.transform(F.filter("found", _of_kind(RANDOM)), lambda x: F.length(x["value"])))
-    cut = matched.where("letters is not null").select("letters", F.explode(lengths).alias("n"))
+def _band(length: Column) -> Column:
+    return F.least(F.floor(BANDS_PER_DOUBLING * F.log2(length)), F.lit(LAST_BAND))
+
+
+def _ordinary(documents: DataFrame, strings: DataFrame) -> DataFrame:
+    """Letters of all documents, in pieces as long as the shortest of ``strings`` in each band: ``value``."""
+    length = F.length("value")
+    # One row for each band, so LAST_BAND at most.
+    shortest = [row.n for row in strings.groupBy(_band(length)).agg(F.min(length).alias("n")).collect()]
+    cut = documents.select(F.regexp_replace("text", NO_LETTERS, "").alias("letters"),
+                           F.explode(F.array(*map(F.lit, shortest)).cast("array<int>")).alias("n"))
     return cut.select(F.explode(F.regexp_extract_all(
         "letters", F.concat(F.lit(".{"), F.col("n"), F.lit("}")), F.lit(0))).alias("value"))
 
 
+def _once(values: dict[str, Column], use) -> Column:
+    """``use`` of a struct of the given values, each of which is computed only once."""
+    return F.get(F.transform(F.array(F.struct(*(v.alias(name) for name, v in values.items()))), use), 0)
+
+
 def randomness(value: Column) -> Column:
     """How far a string is from random, as a sum of squared deviations; 0 is as random as can be."""
     def tests(alphabet: str) -> Column:
         n, k = F.length(value), len(alphabet)
         half = "0" * (k // 2) + "1" * (k - k // 2)
-        used = F.array_distinct(F.split(value, ""))
-        squares = F.aggregate(used, F.lit(0.0), lambda s, c: s + F.pow(n - F.length(F.replace(value, c, F.lit(""))), 2))
-        uneven = (squares * k / n - n - (k - 1)) / (2 * (k - 1)) ** 0.5
-
-        halves = F.translate(value, alphabet, half)
-        ones = F.length(F.replace(halves, F.lit("0"), F.lit("")))
-        expected = 2.0 * ones * (n - ones) / n + 1
-        changes = sum(((n - F.length(F.replace(halves, F.lit(x), F.lit("")))) / 2 for x in ("01", "10")), F.lit(1))
-        runs = (changes - expected) / F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(0.25)))
-
-        codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(alphabet), c) - (k + 1) / 2)
-        products = F.aggregate(F.zip_with(F.slice(codes, 2, n), F.slice(codes, 1, n - 1), lambda a, b: a * b),
-                               F.lit(0.0), lambda s, x: s + x)
-        serial = products / ((k * k - 1) / 12) / F.sqrt(n)
-        return F.pow(F.greatest(uneven, F.lit(0)), 2) + F.pow(runs, 2) + F.pow(serial, 2)
+
+        def deviations(x: Column) -> Column:
+            squares = F.aggregate(F.array_distinct(x["chars"]), F.lit(0.0), lambda s, c: s + F.pow(
+                n - F.length(F.replace(value, c, F.lit(""))), 2))
+            uneven = (squares * k / n - n - (k - 1)) / (2 * (k - 1)) ** 0.5
+            changes = sum(((n - F.length(F.replace(x["halves"], F.lit(y), F.lit("")))) / 2 for y in ("01", "10")),
+                          F.lit(1))
+            ones = F.length(F.replace(x["halves"], F.lit("0"), F.lit("")))
+            expected = 2.0 * ones * (n - ones) / n + 1
+            runs = (changes - expected) / F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(0.25)))
+            codes = F.transform(x["chars"], lambda c: F.instr(F.lit(alphabet), c) - (k + 1) / 2)
+            products = _once({"codes": codes}, lambda y: F.aggregate(
+                F.zip_with(F.slice(y["codes"], 2, n), F.slice(y["codes"], 1, n - 1), lambda a, b: a * b),
+                F.lit(0.0), lambda s, z: s + z))
+            serial = products / ((k * k - 1) / 12) / F.sqrt(n)
+            return F.pow(F.greatest(uneven, F.lit(0)), 2) + F.pow(runs, 2) + F.pow(serial, 2)
+
+        return _once({"chars": F.split(value, ""), "halves": F.translate(value, alphabet, half)}, deviations)
 
     chosen = F.when(F.lit(False), 0.0)
     for encoding, alphabet in ENCODINGS.items():
@@ -128,9 +141,8 @@ def random_strings(strings: DataFrame, ordinary: DataFrame) -> DataFrame:
     Copies of a string count once. Without enough ordinary text of a length to
     compare with, nothing of that length is reported.
     """
-    length, score = F.length("value"), randomness(F.col("value"))
-    place = (F.least(F.floor(BANDS_PER_DOUBLING * F.log2(length)), F.lit(LAST_BAND)).alias("band"),
-             F.least(F.floor(score * SCORE_STEPS), F.lit(LAST_STEP)).alias("step"))
+    place = (_band(F.length("value")).alias("band"),
+             F.least(F.floor(randomness(F.col("value")) * SCORE_STEPS), F.lit(LAST_STEP)).alias("step"))
     judged = materialize(strings.select("*", *place))
     # At most LAST_BAND x LAST_STEP rows from here on, whatever the corpus.
     table = (ordinary.select(*place, F.lit(1).alias("pieces"), F.lit(0).alias("strings"))
@@ -157,8 +169,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     """
     matched = materialize(_matched(documents))
     found = _placed(matched)
-    spans = found.where(F.col("kind") != RANDOM).unionByName(
-        random_strings(found.where(F.col("kind") == RANDOM), _ordinary(matched)))
+    strings = found.where(F.col("kind") == RANDOM)
+    spans = found.where(F.col("kind") != RANDOM).unionByName(random_strings(strings, _ordinary(documents, strings)))
     order = F.array_position(F.array(*map(F.lit, [*KNOWN, RANDOM])), F.col("kind"))
     grouped = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(
         F.struct("start", order.alias("order"), "end", "kind"))).alias("all"))

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -124,6 +125,17 @@ def test_secrets_are_found_and_masked(spark, empty):
     assert find_secrets(empty).count() == 0
 
 
+def test_a_single_random_key_stands_out_from_ordinary_texts(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choices(WORDS, k=300))) for i in range(100)]
+    # A made-up key, drawn for this test only.
+    key = "".join(rng.choices(string.ascii_letters + string.digits, k=48))
+    rows.append((100, f"see {key} there"))
+    got = {r.doc_id: r.spans for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [tuple(s) for s in got.pop(100)] == [("random", 4, 52)]
+    assert not any(got.values())
+
+
 @pytest.fixture(scope="module")
 def expected_ids(corpus):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
