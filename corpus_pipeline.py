@@ -18,6 +18,9 @@ from kiln.llm.secrets import find_secrets, redact
 from kiln.llm.suffix_dedup import remove_repeated
 from kiln.session import broadcast_if_small, work_dir
 
+# Passages of so many words are cut if they occur again, however short the words.
+PASSAGE_WORDS = 51
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(rejected.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
@@ -34,8 +37,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur again anywhere; a document may end up empty."""
-    left = remove_repeated(docs, whole_characters=True).select(
+    """Cut passages of over 50 words, or of 400 bytes or more, that occur again; a document may end up empty."""
+    left = remove_repeated(docs, whole_characters=True, words=PASSAGE_WORDS).select(
         "doc_id", F.decode("kept", "UTF-8").alias("text"))
     return _with_text(docs, docs.drop("text", "n_chars").join(left, "doc_id"))
 

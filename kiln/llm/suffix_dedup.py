@@ -17,6 +17,9 @@ Consecutive windows with the same anchor form a run. A run found again whole
 is settled by its hash. Where only the suffix was found again, which happens at
 the ends of repeated passages, the run's windows are compared one by one.
 Strings are compared by 64-bit hashes.
+
+Passages of a number of words, however short these are, are found by the same
+index over texts in which every word is replaced by a code of four bytes.
 """
 
 from __future__ import annotations
@@ -28,10 +31,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.text_hashing import mix, powers, running_hash, substring_hash, text_slices
+from kiln.llm.text_hashing import (
+    mix, powers, running_hash, substring_hash, text_slices, word_hashes, word_places)
 from kiln.session import broadcast_if_small, materialize
 
 MATCH_BYTES = 400
+# Bytes that stand for a word where passages are measured in words.
+WORD_BYTES = 4
 # Bytes hashed to choose anchors.
 SEED_BYTES = 24
 # Bytes of text for which one bucket of the index is kept.
@@ -213,21 +219,47 @@ def _whole_characters(text: memoryview, start: int, end: int) -> tuple[int, int]
     return start, end
 
 
-def _cutter(length: int, whole_characters: bool):
+def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text with ``WORD_BYTES`` of hash in place of every word, and nothing between them."""
+    for batch in batches:
+        codes = []
+        for _, data, offsets in text_slices(batch.column("text")):
+            words, bounds = word_hashes(data, offsets)
+            words = words.astype(f"u{WORD_BYTES}")
+            codes += [words[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+        yield pa.record_batch({"doc_id": batch.column("doc_id"), "text": pa.array(codes, pa.binary())})
+
+
+def _passages_in_bytes(text: memoryview, first: np.ndarray, last: np.ndarray, words: int):
+    """Where the passages of a run over word codes start and end in the text."""
+    data = np.frombuffer(text, np.uint8)
+    starts, ends = word_places(data, np.array([0, len(data)]))
+    # Only windows that start with a word count.
+    first, last = -(-first // WORD_BYTES), last // WORD_BYTES
+    whole = first <= last
+    return starts[first[whole]], ends[last[whole] + words - 1]
+
+
+def _cutter(length: int, whole_characters: bool, words: int | None):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Join overlapping matches to spans and leave their bytes out."""
         for batch in batches:
             spans, kept = [], []
             for text, runs in zip(batch.column("text"), batch.column("runs")):
-                text = text.as_buffer() if text.is_valid else b""
+                view, at, parts = memoryview(text.as_buffer() if text.is_valid else b""), 0, []
                 found = []
                 if runs.is_valid:
                     first, last = (runs.values.field(i).to_numpy() for i in (0, 1))
+                    in_words = runs.values.field(2).to_numpy(zero_copy_only=False)
+                    end = last + length
+                    if in_words.any():
+                        passages = _passages_in_bytes(view, first[in_words], last[in_words], words)
+                        first, end = (np.concatenate((x[~in_words], y)) for x, y in zip((first, end), passages))
                     order = np.argsort(first, kind="stable")
-                    first, end = first[order], np.maximum.accumulate(last[order] + length)
-                    new = np.flatnonzero(np.concatenate(([True], first[1:] > end[:-1])))
-                    found = list(zip(first[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist()))
-                view, at, parts = memoryview(text), 0, []
+                    first, end = first[order], np.maximum.accumulate(end[order])
+                    new = np.flatnonzero(first > np.concatenate(([-1], end))[:-1])
+                    last_of = np.append(new[1:], len(end))[: len(new)] - 1
+                    found = list(zip(first[new].tolist(), end[last_of].tolist()))
                 if whole_characters:
                     found = [_whole_characters(view, a, b) for a, b in found]
                 for a, b in found:
@@ -263,7 +295,8 @@ def repeated_runs(documents: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     return scanned.where("settled").unionByName(windows.where("settled")).select("doc_id", "first", "last")
 
 
-def remove_repeated(documents: DataFrame, length: int = MATCH_BYTES, whole_characters: bool = False) -> DataFrame:
+def remove_repeated(documents: DataFrame, length: int = MATCH_BYTES, whole_characters: bool = False,
+                    words: int | None = None) -> DataFrame:
     """What is left of each text: ``doc_id``, ``spans`` (removed bytes, end exclusive), ``kept`` (bytes).
 
     ``documents`` needs ``doc_id`` (unique) and ``text``; other columns are
@@ -271,14 +304,19 @@ def remove_repeated(documents: DataFrame, length: int = MATCH_BYTES, whole_chara
     string go, the first one included. Null and empty texts, and texts shorter
     than ``length``, are kept as they are (null as empty). Cuts may fall inside
     a character, so ``kept`` is binary; with ``whole_characters``, characters
-    that are only partly covered stay, and ``kept`` is valid UTF-8. An empty
-    table gives an empty result.
+    that are only partly covered stay, and ``kept`` is valid UTF-8. With
+    ``words``, passages of that many words that occur again go as well, even if
+    shorter than ``length``; case and white space between words do not matter.
+    An empty table gives an empty result.
     """
-    runs = repeated_runs(documents, length).groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "last")).alias("runs"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    runs = repeated_runs(documents, length).withColumn("in_words", F.lit(False))
+    if words:
+        codes = texts.mapInArrow(_word_codes, "doc_id long, text binary")
+        runs = runs.unionByName(repeated_runs(codes, words * WORD_BYTES).withColumn("in_words", F.lit(True)))
+    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "in_words")).alias("runs"))
     return texts.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
-        _cutter(length, whole_characters), "doc_id long, spans array<struct<start: long, end: long>>, kept binary")
+        _cutter(length, whole_characters, words), "doc_id long, spans array<struct<start: long, end: long>>, kept binary")
 
 
 def repeated_text_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,8 +90,8 @@ def substring_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
     return mix((sums[end] - sums[start]) * powers(len(sums))[1][start])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, ASCII letters in lower case, and the offsets of the documents' words.
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word.
 
     Words are runs of anything but blank, tab, line feed, vertical tab, form
     feed and carriage return; none crosses a document's end.
@@ -102,8 +102,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     first[offsets] = True
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside[:-1]
-    starts = np.flatnonzero(inside & (first | ~before))
-    ends = np.flatnonzero(before & (first | ~inside))
+    return np.flatnonzero(inside & (first | ~before)), np.flatnonzero(before & (first | ~inside))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, ASCII letters in lower case, and the offsets of the documents' words."""
+    starts, ends = word_places(data, offsets)
     hashes = substring_hash(running_hash(_LOWER[data]), starts, ends)
     return hashes, np.searchsorted(starts, offsets)
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import cut_repeated_passages
 from kiln.llm.bpe import decode_ids, encode_texts
 from kiln.llm.chat import format_conversations, masked_texts, parse
 from kiln.llm.fingerprints import edit_sensitivity
@@ -87,6 +88,18 @@ def test_repeated_strings_match_brute_force(documents, corpus, empty):
     assert remove_repeated(empty, length).count() == 0
 
 
+def test_pipeline_cuts_repeated_passages_of_over_fifty_words(spark, empty):
+    rng = random.Random(9)
+    passages = {n: " ".join(rng.choices(["a", "be", "sea", "deer", "é"], k=n)) for n in (50, 51)}
+    rows = [(k, f"start{k} {passages[n]} end{k}") for k, n in enumerate((51, 51, 50, 50))]
+    rows[1] = (1, rows[1][1].replace(" ", "\n"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text"))
+    assert all(len(text.encode()) < 400 for _, text in rows)
+    got = {r.doc_id: r.text for r in cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {0: "start0  end0", 1: "start1\n\nend1", 2: rows[2][1], 3: rows[3][1]}
+    assert cut_repeated_passages(spark, empty, "").count() == 0
+
+
 def test_fingerprints_follow_edits(documents, corpus, empty):
     rows = {r.doc_id: r for r in edit_sensitivity(documents).collect()}
     texts = [t or "" for _, t in corpus]
