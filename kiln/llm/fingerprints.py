@@ -12,6 +12,9 @@ Everything is DataFrame operations.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,18 +97,25 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda v: F.lpad(F.hex(v), 8, "0")), "")
 
 
+def in_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
+    """Adds ``_range``, which grows with ``key`` and has about as many rows for each value, however keys lie."""
+    ranges = max(2, ranges)
+    shares = [k / ranges for k in range(1, ranges)]
+    bounds = rows.agg(F.percentile_approx(key, shares, max(10_000, 10 * ranges))).first()[0]
+    splits = [-math.inf, *sorted(set(map(float, bounds or [0]))), math.inf]
+    # Large keys may be rounded, which keeps their order.
+    return Bucketizer(splits=splits, inputCol="_key", outputCol="_range").transform(
+        rows.withColumn("_key", F.col(key).cast("double"))).drop("_key")
+
+
 def with_next(rows: DataFrame, key: str, value: str, name: str, total_bytes: int) -> DataFrame:
     """Adds ``value`` of the row with the next smaller ``key``; the last row gets that of the first.
 
     ``key`` is a unique long. Rows are dealt into ranges of keys and looked up
     within them; only the first row of each range crosses over to another.
     """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    if low is None:
-        return rows.withColumn(name, F.col(value))
     ranges = total_bytes // RANGE_BYTES + rows.sparkSession.sparkContext.defaultParallelism
-    width = (high - low) // ranges + 1
-    dealt = rows.withColumn("_range", F.floor((F.col(key) - F.lit(low)) / F.lit(width)))
+    dealt = in_ranges(rows, key, ranges)
 
     # One row for each range: its first key, and the range that comes before it in this order.
     tops = dealt.groupBy("_range").agg(F.max(key).alias("_top"))

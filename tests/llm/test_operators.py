@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import cut_repeated_passages
 from kiln.llm.bpe import decode_ids, encode_texts
 from kiln.llm.chat import format_conversations, masked_texts, parse
-from kiln.llm.fingerprints import edit_sensitivity
+from kiln.llm.fingerprints import edit_sensitivity, in_ranges, with_next
 from kiln.llm.ngram_join import near_copies
 from kiln.llm.packing import cut_pieces, pack
 from kiln.llm.quality_classifier import fit, score
@@ -112,6 +112,15 @@ def test_fingerprints_follow_edits(documents, corpus, empty):
     assert edit_sensitivity(empty).count() == 0
 
 
+def test_ranges_of_ids_hold_alike_many_rows(spark):
+    ids = [*range(1000), 10**15, 2**62, 2**62 + 1]
+    rows = spark.createDataFrame([(i, str(i)) for i in ids], "id long, name string")
+    sizes = [r["count"] for r in in_ranges(rows, "id", 8).groupBy("_range").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 200
+    got = {r.id: r.next for r in with_next(rows, "id", "name", "next", 0).collect()}
+    assert got == {i: str(ids[k - 1]) for k, i in enumerate(ids)}
+
+
 def test_quality_counts_and_outliers(spark, empty):
     rng = random.Random(8)
     rows = [(i, " ".join(rng.choices(WORDS, k=200)), "en", "web") for i in range(60)]
