@@ -32,12 +32,17 @@ class Rules:
     2 to 4 each measure lies in its closed range (null and NaN fail);
     5 the lower-cased status is one of ``statuses``;
     6 the timestamp text parses.
+
+    ``max_ahead``, for example ``"2 minutes"``, also keeps readings out of silver
+    that are dated so much later than they were ingested. One such reading
+    would move the gold stream's watermark and close the windows of all machines.
     """
 
     temperature: tuple[float, float] = (-20.0, 150.0)
     humidity: tuple[float, float] = (0.0, 100.0)
     vibration: tuple[float, float] = (0.0, 50.0)
     statuses: tuple[str, ...] = VALID_STATUSES
+    max_ahead: str | None = None
 
 
 # The rule numbers and the field each one checks.
@@ -109,9 +114,17 @@ class Layout:
     def alerts(self) -> str:
         return self._p("tables", "machine_alerts")
 
+    @property
+    def reports(self) -> str:
+        return self._p("reports")
+
     @property
     def quarantine(self) -> str:
         return self._p("tables", "quarantine_events")
 
+    @property
+    def unique(self) -> str:
+        return self._p("tables", "unique_readings")
+
     def checkpoint(self, name: str) -> str:
         return self._p("checkpoints", name)

@@ -33,8 +33,10 @@ def exact_mean_double(c: Column | str) -> Column:
     return exact_mean(c).cast("double")
 
 
-def round_half_up(c: Column | str, digits: int) -> Column:
-    """Half-up rounding of a double taken as its shortest decimal text, or of a decimal."""
+def round_half_up(c: Column | str, digits: int | None) -> Column:
+    """Half-up rounding of a double taken as its shortest decimal text, or of a decimal; without digits, none."""
+    if digits is None:
+        return _c(c)
     return F.round(_c(c), digits).cast("double")
 
 

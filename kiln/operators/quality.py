@@ -74,6 +74,22 @@ def clean_events(raw: DataFrame, rules: Rules = Rules(), keep: tuple[str, ...] =
     return normalize_events(raw).filter(valid_filter(rules)).select(*SILVER_COLUMNS, *keep)
 
 
+def from_future(max_ahead: str) -> Column:
+    """Whether ``event_time`` lies more than ``max_ahead`` after ``ingested_at``; never null."""
+    return F.coalesce(F.col("event_time") > F.col("ingested_at") + F.expr(f"INTERVAL {max_ahead}"), F.lit(False))
+
+
+def unique_readings(silver: DataFrame) -> DataFrame:
+    """One row for each distinct reading, however often and however late it was repeated.
+
+    All columns count, and 0.0 equals -0.0. On a stream, Spark's state keeps
+    every reading seen. Rows are dealt out by all their columns, so a machine
+    that sends a third of them burdens no single task.
+    """
+    measures = {m: F.when(F.col(m) == 0, F.lit(0.0)).otherwise(F.col(m)) for m in MEASURES}
+    return silver.withColumns(measures).dropDuplicates(list(SILVER_COLUMNS))
+
+
 def validate_events(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Every raw row with a never-null ``is_valid`` and the first failing rule number."""
     parsed = F.col("event_time")

@@ -189,8 +189,8 @@ def approx_active_machines(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def temperature_trend(gold: DataFrame) -> DataFrame:
-    """Per window: mean and peak temperature rounded half-up to one decimal, for charting.
+def temperature_trend(gold: DataFrame, digits: int | None = 1) -> DataFrame:
+    """Per window: mean and peak temperature rounded half-up to ``digits`` decimals, for charting.
 
     Gold means are exact decimal means stored as the nearest double, so
     rounding them here rounds the exact mean.
@@ -198,17 +198,17 @@ def temperature_trend(gold: DataFrame) -> DataFrame:
     return gold.select(
         "window_start",
         "machine_id",
-        round_half_up("avg_temperature", 1).alias("avg_temperature"),
-        round_half_up("max_temperature", 1).alias("max_temperature"),
+        round_half_up("avg_temperature", digits).alias("avg_temperature"),
+        round_half_up("max_temperature", digits).alias("max_temperature"),
     ).orderBy("window_start", "machine_id")
 
 
-def vibration_trend(gold: DataFrame) -> DataFrame:
-    """Per window: mean vibration rounded half-up to two decimals, and the reading count."""
+def vibration_trend(gold: DataFrame, digits: int | None = 2) -> DataFrame:
+    """Per window: mean vibration rounded half-up to ``digits`` decimals, and the reading count."""
     return gold.select(
         "window_start",
         "machine_id",
-        round_half_up("avg_vibration", 2).alias("avg_vibration"),
+        round_half_up("avg_vibration", digits).alias("avg_vibration"),
         "event_count",
     ).orderBy("window_start", "machine_id")
 
@@ -218,22 +218,22 @@ def alert_type(overheating: Column, errors: Column) -> Column:
     return F.concat_ws(" + ", F.when(overheating, "OVERHEATING"), F.when(errors > 0, "ERROR"))
 
 
-def alerts(gold: DataFrame) -> DataFrame:
+def alerts(gold: DataFrame, digits: int | None = 1) -> DataFrame:
     """Overheating or erroring windows with an alert type; unordered, so it also runs on streams."""
     return gold.filter(F.col("is_overheating") | (F.col("error_count") > 0)).select(
         "machine_id",
         "window_start",
         "window_end",
-        round_half_up("max_temperature", 1).alias("max_temperature"),
+        round_half_up("max_temperature", digits).alias("max_temperature"),
         "error_count",
         "is_overheating",
         alert_type(F.col("is_overheating"), F.col("error_count")).alias("alert_type"),
     )
 
 
-def health_alerts(gold: DataFrame) -> DataFrame:
+def health_alerts(gold: DataFrame, digits: int | None = 1) -> DataFrame:
     """Alerts newest first, then by machine."""
-    return alerts(gold).orderBy(F.col("window_start").desc(), F.col("machine_id").asc())
+    return alerts(gold, digits).orderBy(F.col("window_start").desc(), F.col("machine_id").asc())
 
 
 def run_history(runs: DataFrame) -> DataFrame:

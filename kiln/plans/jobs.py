@@ -26,6 +26,7 @@ from kiln.session import work_dir
 from kiln.sources.landing import read_events, write_events as land_events
 from kiln.sources.tables import TABLE_FORMAT, read_table, stream_table
 from kiln.streaming import accounting
+from kiln.streaming.layers import deduplicate_readings as append_unique
 from kiln.streaming.layers import run_available, silver_stream
 
 RAW_COLUMNS = tuple(f.name for f in BRONZE_SCHEMA.fields)
@@ -145,14 +146,26 @@ def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.format(TABLE_FORMAT).load(f"{root}/quarantine_events")
 
 
-def refine_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream bronze through the silver rules into a silver table; return that table."""
-    root = work_dir(spark, "silver")
+def _written_silver(spark: SparkSession, tables_dir: str, root: str) -> str:
+    """Stream bronze through the silver rules into a table under ``root``; returns its path."""
     # A pattern, since Spark streams a folder by its plain path but a single file only by a pattern.
     table = table_path(tables_dir, "sensor_readings")
     src = stream_table(spark, f"{table[:-1]}[{table[-1]}]", BRONZE_SCHEMA)
     run_available(silver_stream(src), f"{root}/silver_events", f"{root}/_checkpoint", "silver")
-    return read_table(spark, f"{root}/silver_events", SILVER_SCHEMA)
+    return f"{root}/silver_events"
+
+
+def refine_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream bronze through the silver rules into a silver table; return that table."""
+    return read_table(spark, _written_silver(spark, tables_dir, work_dir(spark, "silver")), SILVER_SCHEMA)
+
+
+def deduplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream silver into a table that holds each distinct reading once; return that table."""
+    root = work_dir(spark, "unique")
+    silver_path = _written_silver(spark, tables_dir, root)
+    append_unique(spark, silver_path, f"{root}/unique_readings", f"{root}/_unique_checkpoint")
+    return read_table(spark, f"{root}/unique_readings", SILVER_SCHEMA)
 
 
 def write_events(spark: SparkSession, tables_dir: str) -> DataFrame:

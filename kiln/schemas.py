@@ -42,6 +42,9 @@ SILVER_SCHEMA = T.StructType(
     ]
 )
 
+# A valid reading with the time it was ingested.
+DATED_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("ingested_at", T.TimestampType(), True)])
+
 # Gold: one row per machine and closed one-minute window.
 GOLD_SCHEMA = T.StructType(
     [

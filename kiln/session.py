@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,25 @@ RECOMMENDED_CONF = {
 LISTING_TASKS_PER_CORE = 4
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings to what starts inside, and give the session its own back afterwards.
+
+    A streaming query keeps the settings it was started with.
+    """
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def build_session(master: str | None = None, app_name: str = "kiln", **conf: str) -> SparkSession:
     """A session with the settings the pipeline assumes (UTC, AQE, RocksDB state).
 

@@ -8,28 +8,21 @@ log only by batch appends.
 
 A commit log hides every file it does not name. A layer that held rows before
 its first stream therefore keeps them where they are, without a log, and its
-stream appends to a folder of its own inside; reads return both.
+stream appends to a folder of its own inside; reads return both. They also
+follow rewrites of single files (``kiln.sources.files``).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from kiln.config import Layout
 from kiln.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, RUN_LOG_SCHEMA, SILVER_SCHEMA
+from kiln.sources.files import (
+    STREAMED, TABLE_FORMAT, compact_table, is_rewritten, read_current, table_folders, union)
 from kiln.sources.fs import exists, holds_data, mkdirs
 
-# Storage format of the layer tables. A format whose sink keeps a commit log
-# (Parquet through Spark's file sink, or a table format such as Delta Lake
-# when installed) gives exactly-once appends and restarts.
-TABLE_FORMAT = "parquet"
-
-# Where a stream appends in a table that held rows before. The underscore keeps
-# a plain read of the table's folder from listing it.
-STREAMED = "_streamed"
 COMMIT_LOG = "_spark_metadata"
 
 LAYER_SCHEMAS = {
@@ -51,19 +44,9 @@ def layer_path(layout: Layout, layer: str) -> str:
     return {"bronze": layout.bronze, "silver": layout.silver, "gold": layout.gold, "runs": layout.runs}[layer]
 
 
-def _parts(spark: SparkSession, path: str) -> list[str]:
-    """The folders that make up a table, the one its stream appends to last."""
-    streamed = f"{path.rstrip('/')}/{STREAMED}"
-    return [path, streamed] if exists(spark, streamed) else [path]
-
-
 def stream_target(spark: SparkSession, path: str) -> str:
     """The folder a stream into the table at ``path`` writes to."""
-    return _parts(spark, path)[-1]
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    return table_folders(spark, path)[-1]
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -73,8 +56,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
+    if is_rewritten(spark, path):
+        return read_current(spark, path, schema)
     reader = spark.read.format(TABLE_FORMAT).schema(schema)
-    return _union([reader.load(part) for part in _parts(spark, path)])
+    return union([reader.load(folder) for folder in table_folders(spark, path)])
 
 
 def read_layer(spark: SparkSession, layout: Layout, layer: str) -> DataFrame:
@@ -91,7 +76,18 @@ def stream_table(
     r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _union([r.format(TABLE_FORMAT).load(part) for part in _parts(spark, path)])
+    return union([r.format(TABLE_FORMAT).load(folder) for folder in table_folders(spark, path)])
+
+
+def compact_layers(spark: SparkSession, layout: Layout) -> dict[str, int]:
+    """Merge the small files of bronze, silver and gold; returns how many files each had merged.
+
+    Call it between runs, after each or once a day. The streams go on reading
+    the files they have always read, so a later run neither loses nor repeats
+    a row; batch reads and reports open the merged files instead.
+    """
+    return {layer: compact_table(spark, layer_path(layout, layer), LAYER_SCHEMAS[layer])
+            for layer in ("bronze", "silver", "gold")}
 
 
 def append_rows(df: DataFrame, path: str) -> None:

@@ -33,7 +33,7 @@ from kiln.session import broadcast_if_small, materialize
 BATCH = "ingested_at"
 
 
-def _delay_minutes(settings: GoldSettings) -> int:
+def delay_minutes(settings: GoldSettings) -> int:
     amount, unit = settings.watermark.split()
     if not unit.startswith("minute"):
         raise ValueError(f"watermark delay must be given in minutes, got {settings.watermark!r}")
@@ -45,7 +45,7 @@ def batch_watermarks(silver: DataFrame, settings: GoldSettings = GoldSettings())
 
     ``closed_through`` is the latest window end emitted once the batch is done.
     """
-    delay = _delay_minutes(settings)
+    delay = delay_minutes(settings)
     per_batch = silver.groupBy(BATCH).agg(
         F.count(F.lit(1)).alias("input_rows"), F.max("event_time").alias("batch_max")
     )

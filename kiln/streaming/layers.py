@@ -25,14 +25,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kiln.config import GoldSettings, Layout, Rules
 from kiln.operators.metrics import window_metrics
-from kiln.operators.quality import clean_events
+from kiln.operators.quality import clean_events, from_future, unique_readings
 from kiln.operators.reports import alerts
-from kiln.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
+from kiln.schemas import BRONZE_SCHEMA, DATED_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
+from kiln.session import session_settings
 from kiln.sources.landing import stream_events
 from kiln.sources.tables import TABLE_FORMAT, ensure_layers, stream_table, stream_target
 
 OUTPUT_METRIC = "rows_out"
 
+# State that keeps growing belongs on disk, and each batch should save what it changed, not everything.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass
 class StreamRun:
@@ -145,13 +153,21 @@ def ingest_bronze(spark: SparkSession, layout: Layout, max_files_per_trigger: in
 
 def silver_stream(bronze: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Bronze stream -> silver rows. Stateless, so batch boundaries never change the result."""
-    return clean_events(bronze, rules)
+    if rules.max_ahead is None:
+        return clean_events(bronze, rules)
+    return clean_events(bronze, rules, ("ingested_at",)).filter(~from_future(rules.max_ahead)).drop("ingested_at")
 
 
 def refine_silver(spark: SparkSession, layout: Layout, rules: Rules = Rules()) -> StreamRun:
-    """Bronze -> silver, for every bronze row committed since the last run."""
+    """Bronze -> silver, for every bronze row committed since the last run.
+
+    With ``rules.max_ahead``, valid readings from the future go to the quarantine table instead.
+    """
     ensure_layers(spark, layout)
     src = stream_table(spark, layout.bronze, BRONZE_SCHEMA)
+    if rules.max_ahead is not None:
+        valid = clean_events(src, rules, ("ingested_at",))
+        quarantine_future(valid, layout.quarantine, layout.checkpoint("quarantine"), rules.max_ahead)
     return run_available(silver_stream(src, rules), layout.silver, layout.checkpoint("silver"), "silver")
 
 
@@ -178,6 +194,42 @@ def aggregate_gold(
     return run_available(gold_stream(src, settings), gold_path, checkpoint, "gold")
 
 
+def quarantine_future(readings: DataFrame, path: str, checkpoint: str, max_ahead: str) -> StreamRun:
+    """Append the readings dated more than ``max_ahead`` after their ingest to a table of their own."""
+    return run_available(readings.filter(from_future(max_ahead)), path, checkpoint, "quarantine")
+
+
+def guarded_gold(
+    spark: SparkSession,
+    readings_path: str,
+    layout: Layout,
+    max_ahead: str = "2 minutes",
+    settings: GoldSettings = GoldSettings(),
+    max_files_per_trigger: int | None = None,
+) -> StreamRun:
+    """Valid readings with ``ingested_at`` -> gold, as if those from the future had never arrived.
+
+    The readings are split before the watermark is taken: those from the
+    future go to the quarantine table, the others are aggregated. Each part
+    has a checkpoint of its own, so a restart repeats neither.
+    """
+    future = stream_table(spark, readings_path, DATED_SCHEMA)
+    quarantine_future(future, layout.quarantine, layout.checkpoint("quarantine"), max_ahead)
+    trusted = stream_table(spark, readings_path, DATED_SCHEMA, max_files_per_trigger).filter(~from_future(max_ahead))
+    return run_available(gold_stream(trusted, settings), layout.gold, layout.checkpoint("gold"), "gold")
+
+
+def deduplicate_readings(spark: SparkSession, silver_path: str, unique_path: str, checkpoint: str) -> StreamRun:
+    """Silver table -> table of distinct readings, each appended when it is first seen.
+
+    Every reading is remembered in ``checkpoint`` without a time limit, so a
+    file that lands again months later adds nothing.
+    """
+    with session_settings(spark, DISK_STATE):
+        src = stream_table(spark, silver_path, SILVER_SCHEMA)
+        return run_available(unique_readings(src), unique_path, checkpoint, "unique")
+
+
 def alert_feed(spark: SparkSession, gold_path: str, alerts_path: str, checkpoint: str) -> StreamRun:
     """Gold table -> alert table, appending each alerting window once as gold emits it."""
     src = stream_table(spark, gold_path, GOLD_SCHEMA)
@@ -189,6 +241,8 @@ __all__ = [
     "aggregate_gold",
     "alert_feed",
     "bronze_stream",
+    "deduplicate_readings",
+    "guarded_gold",
     "progress_table",
     "gold_stream",
     "ingest_bronze",
