@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kiln.config import DEFAULT_FAULT_RATE, GoldSettings, Rules
 from kiln.functions.numeric import rate_pct
-from kiln.operators import explore, metrics, quality, reports
+from kiln.operators import explore, forecast, machines, metrics, quality, reports
 from kiln.schemas import BRONZE_SCHEMA, EVENT_FIELDS, RUN_LOG_SCHEMA, SILVER_SCHEMA
 from kiln.session import work_dir
 from kiln.sources.landing import read_events, write_events as land_events
@@ -309,3 +309,18 @@ def run_quality_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         .orderBy("ingested_at")
     )
 
+
+def machine_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return machines.machine_utilization(silver(spark, tables_dir))
+
+
+def vibration_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return machines.vibration_alerts(silver(spark, tables_dir))
+
+
+def watermark_delay_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounting.watermark_delay_sweep(silver(spark, tables_dir, keep=("ingested_at",)))
+
+
+def overheating_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.overheating_forecast(gold(spark, tables_dir))

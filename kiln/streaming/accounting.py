@@ -153,3 +153,66 @@ def stream_progress(silver: DataFrame, settings: GoldSettings = GoldSettings())
         )
         .orderBy(BATCH)
     )
+
+
+SWEPT_DELAYS = (1, 2, 5, 10, 20, 30, 60, 120)
+
+
+def watermark_delay_sweep(silver: DataFrame, delays: tuple[int, ...] = SWEPT_DELAYS) -> DataFrame:
+    """What the gold stream would drop, and how long its windows would wait, for each delay in minutes.
+
+    One pass answers all delays. What decides about a row is how far its
+    window's end lay behind the greatest event time of earlier runs: it is
+    dropped under every delay up to that distance. Rows are therefore reduced
+    to one row per machine and window with the number of delays that would
+    have dropped them. The rest works on one row per minute and delay.
+
+    A window's emission delay is the ingest time of the run that closes it
+    minus the window's end. Median and 95th percentile are the smallest delays
+    that so many windows do not exceed; null without windows.
+    """
+    delays = tuple(sorted(delays))
+    candidates = F.array(*(F.lit(d).cast("int") for d in delays))
+    runs = Window.orderBy(BATCH)
+    reached = silver.groupBy(BATCH).agg(F.max("event_time").alias("batch_max")).select(
+        BATCH, F.max("batch_max").over(runs.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.max("batch_max").over(runs.rowsBetween(Window.unboundedPreceding, 0)).alias("through"))
+    marks = broadcast_if_small(reached)
+
+    end = plus_minutes(minute_start("event_time"), 1)
+    dropped_by = F.size(F.filter(candidates, lambda d: F.coalesce(
+        F.col("window_end") + F.make_interval(mins=d) <= F.col("before"), F.lit(False))))
+    rows = silver.join(marks, BATCH).select("machine_id", end.alias("window_end"), "before").withColumn("level", dropped_by)
+    windows = rows.groupBy("machine_id", "window_end").agg(
+        F.min("level").alias("level"), *(F.count_if(F.col("level") > i).alias(f"dropped_{i}") for i in range(len(delays))))
+    minutes = materialize(windows.groupBy("window_end", "level").agg(
+        F.count(F.lit(1)).alias("windows"), *(F.sum(f"dropped_{i}").alias(f"dropped_{i}") for i in range(len(delays)))))
+
+    each = F.inline(F.array(*(F.struct(F.lit(d).cast("int").alias("delay_minutes"), F.lit(i).alias("i"),
+                                       F.col(f"dropped_{i}").alias("dropped")) for i, d in enumerate(delays))))
+    swept = minutes.select("window_end", "level", "windows", each)
+    due = F.col("window_end") + F.make_interval(mins=F.col("delay_minutes"))
+    waiting = swept.filter("level <= i").select(
+        "delay_minutes", due.alias("at"), F.lit(0).alias("is_run"), "window_end", "windows", F.lit(None).cast("timestamp").alias(BATCH))
+    closing = marks.select(
+        F.explode(candidates).alias("delay_minutes"), F.col("through").alias("at"), F.lit(1).alias("is_run"),
+        F.lit(None).cast("timestamp").alias("window_end"), F.lit(0).cast("long").alias("windows"), BATCH)
+    # The first run that reached a time is the earliest of all runs that stand at it or later.
+    later = Window.partitionBy("delay_minutes").orderBy(F.desc("at"), F.desc("is_run"))
+    seconds = (F.unix_micros("closed_at") - F.unix_micros("window_end")) / F.lit(1_000_000.0)
+    emitted = waiting.unionByName(closing).withColumn(
+        "closed_at", F.min(BATCH).over(later.rowsBetween(Window.unboundedPreceding, 0))
+    ).filter("is_run = 0 AND closed_at IS NOT NULL").select("delay_minutes", "windows", seconds.alias("seconds"))
+    delay = Window.partitionBy("delay_minutes")
+    ranked = emitted.withColumns({"upto": F.sum("windows").over(delay.orderBy("seconds")),
+                                  "total": F.sum("windows").over(delay)})
+    figures = ranked.groupBy("delay_minutes").agg(
+        F.sum("windows").alias("emitted_windows"),
+        F.min(F.when(F.col("upto") * 2 >= F.col("total"), F.col("seconds"))).alias("median_emission_seconds"),
+        F.min(F.when(F.col("upto") * 100 >= F.col("total") * 95, F.col("seconds"))).alias("p95_emission_seconds"))
+    dropped = swept.groupBy("delay_minutes").agg(F.sum("dropped").alias("dropped_rows"))
+    every = silver.sparkSession.createDataFrame([(d,) for d in delays], "delay_minutes int")
+    return every.join(dropped, "delay_minutes", "left").join(figures, "delay_minutes", "left").select(
+        "delay_minutes", F.coalesce("dropped_rows", F.lit(0)).alias("dropped_rows"),
+        F.coalesce("emitted_windows", F.lit(0)).alias("emitted_windows"), "median_emission_seconds",
+        "p95_emission_seconds").orderBy("delay_minutes")
