@@ -76,12 +76,16 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Model:
     """Fit on at most ``sample`` rows of ``text`` and ``label`` (0 or 1; null labels are left out).
 
     The sample is chosen by a hash of the text, so it is the same in every run.
+    Without any labelled text, every score will be 0.5.
     """
     chosen = (labelled.where("label is not null").select("text", F.col("label").cast("int").alias("label"))
               .withColumn("order", F.xxhash64("text", "label")).orderBy("order").limit(sample))
     table = chosen.select("text", "label").mapInArrow(_counted, "label int, counts binary").toArrow()
     if not table.num_rows:
-        raise ValueError("no labelled texts to learn from")
+        # One neighbour that is near no text and has no opinion.
+        size = next(counts(pa.array([""]))).shape[1]
+        return Model(np.ones(size, np.float32), np.zeros((size, LATENT), np.float32),
+                     np.zeros((1, LATENT), np.float32), np.array([0.5], np.float32))
     raw = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.float16)
     rows = raw.reshape(table.num_rows, -1).astype(np.float32)
     weights = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
@@ -125,6 +129,9 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = fit(documents.join(labels.where(~held_out).select("doc_id", F.col("quality").alias("label")), "doc_id"))
+    # Chosen among the labels first, so that only the texts to learn from are moved: SAMPLE_TEXTS rows at most.
+    chosen = (labels.where(~held_out & F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(SAMPLE_TEXTS))
+    model = fit(documents.join(F.broadcast(chosen), "doc_id"))
     return score(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
