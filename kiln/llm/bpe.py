@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from kiln.llm.text_hashing import text_slices
 from kiln.llm.tokens import REMEMBERED, WordEncoder, cached, default_tokenizer, ship
 
 END = "</w>"
@@ -127,9 +130,43 @@ def decode_ids(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
 
+def digest_round_trip(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Encode and decode every whole text, keeping only digests: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``.
+
+    Digests are of the ids in decimal, joined by blanks, and of the decoded text
+    in UTF-8. Texts pass through in slices, so a task holds the ids of one slice,
+    or of one document if that is longer. Null and empty texts have no ids.
+    """
+    name = ship(documents.sparkSession, tokenizer or default_tokenizer())
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = cached(forced_boundary_encoder, name), cached(Decoder, name)
+        numbers = cached(_numbers, name)
+        for batch in batches:
+            texts, doc_ids = batch.column("text"), batch.column("doc_id")
+            for row, _, starts in text_slices(texts):
+                n = len(starts) - 1
+                ids, offsets = encoder.encode(texts[row : row + n])
+                decoded = decoder.decode(pa.ListArray.from_arrays(
+                    pa.array(offsets.astype(np.int32)), pa.array(ids.view(np.int32))))
+                taken = numbers.take(pa.array(ids.astype(np.int64)))
+                written = memoryview(taken.buffers()[2] or b"")
+                ends = np.frombuffer(taken.buffers()[1], np.int64)[offsets] if len(ids) else np.zeros(n + 1, np.int64)
+                yield pa.record_batch({
+                    "doc_id": doc_ids[row : row + n], "n_tokens": pa.array(np.diff(offsets), pa.int64()),
+                    "ids_sha256": [sha256(written[a : max(a, b - 1)]).hexdigest() for a, b in zip(ends[:-1], ends[1:])],
+                    "decoded_sha256": [sha256(text.encode()).hexdigest() for text in decoded]})
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def _numbers(path: str) -> pa.Array:
+    """Every id of a tokenizer in decimal, with a blank behind it."""
+    ids = Tokenizer.from_file(path).get_vocab().values()
+    return pa.array([f"{i} ".encode() for i in range(max(ids) + 1)], pa.large_binary())
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the number of tokens and digests of its ids and of their decoded text."""
-    return decode_ids(encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"))).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+    return digest_round_trip(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -1,5 +1,6 @@
 """The corpus operators against brute force and exact round trips, on small tables built here."""
 
+import hashlib
 import os
 import random
 import re
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import cut_repeated_passages
-from kiln.llm.bpe import decode_ids, encode_texts
+from kiln.llm.bpe import decode_ids, digest_round_trip, encode_texts
 from kiln.llm.chat import format_conversations, masked_texts, parse
 from kiln.llm.fingerprints import edit_sensitivity, in_ranges, with_next
 from kiln.llm.ngram_join import near_copies
 from kiln.llm.packing import cut_pieces, pack
-from kiln.llm.quality_classifier import fit, score
+from kiln.llm.quality_classifier import fit, score, scored_documents
 from kiln.llm.quality_rules import judge_quality
 from kiln.llm.records import read_records, unframe, write_records
 from kiln.llm.secrets import find_secrets, redact
@@ -172,6 +173,21 @@ def test_ids_and_decoding_equal_the_library(documents, expected_ids, empty):
     assert decode_ids(encode_texts(empty)).count() == 0
 
 
+def test_round_trip_digests(documents, expected_ids, empty):
+    rows = {r.doc_id: r for r in decode_ids(encode_texts(documents)).collect()}
+    got = {r.doc_id: tuple(r)[1:] for r in digest_round_trip(documents).collect()}
+    assert got == {i: (len(r.ids), hashlib.sha256(" ".join(map(str, r.ids)).encode()).hexdigest(),
+                       hashlib.sha256(r.text.encode()).hexdigest()) for i, r in rows.items()}
+    assert digest_round_trip(empty).count() == 0
+
+
+def test_scores_without_labels(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    assert [r.score for r in scored_documents(spark, folder).collect()] == [0.5, 0.5]
+
+
 def test_records_round_trip_and_show_damage(documents, expected_ids, empty, scratch):
     files = write_records(documents, f"file://{scratch}/records")
     rows = read_records(files, f"file://{scratch}/records").collect()
