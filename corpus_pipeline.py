@@ -44,10 +44,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by its kind in brackets."""
+    """Replace every secret by its kind in brackets. Null texts stay null; columns of any name are kept."""
     found = broadcast_if_small(find_secrets(docs).where("size(spans) > 0"))
-    masked = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
-    return _with_text(docs, docs.drop("n_chars").join(found, "doc_id", "left").withColumn("text", masked))
+    # Inside a struct, no column can clash with those of the secrets.
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).join(found, F.col("doc.doc_id") == found.doc_id, "left")
+    text = F.col("doc").getField("text")
+    masked = F.when(F.col("spans").isNull(), text).otherwise(redact(text, F.col("spans")))
+    return _with_text(docs, rows.select(F.col("doc").withField("text", masked).alias("doc")).select("doc.*"))
 
 
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
