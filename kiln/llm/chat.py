@@ -7,10 +7,11 @@ A turn is written as ::
     </turn>
 
 Every turn is rendered plainly first and read back by the same deterministic
-parser that readers use. If what comes back differs from the source, because
-the text itself holds closing marks or escaped ones, the marks in the text are
-escaped with a backslash and it is rendered again; one escape always suffices.
-Texts that do not clash with the grammar stay as they are.
+parser that readers use. The parser takes no turn whose text holds marks of its
+own. If what comes back differs from the source, the marks in the text are
+escaped by a backslash behind their first character and it is rendered again;
+one escape always suffices, and no text can pass for a turn. Texts that do not
+clash with the grammar stay as they are.
 """
 
 from __future__ import annotations
@@ -18,18 +19,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MARK = "</turn>"
-ESCAPED = "\\</turn>"
+MARK = "</?turn"
+# A mark behind any number of backslashes, so that escaped marks can be escaped again.
+ESCAPABLE, ESCAPED = r"<(\\*/?turn)", r"<\\(\\*/?turn)"
 OPEN, CLOSE = "<turn ", "\n</turn>\n"
 LEARNED_ROLE = "assistant"
 
 
 def escape(text: Column) -> Column:
-    return F.replace(text, F.lit(MARK), F.lit(ESCAPED))
+    return F.regexp_replace(text, ESCAPABLE, r"<\\$1")
 
 
 def unescape(text: Column) -> Column:
-    return F.replace(text, F.lit(ESCAPED), F.lit(MARK))
+    return F.regexp_replace(text, ESCAPED, "<$1")
 
 
 def header(role: Column) -> Column:
@@ -42,11 +44,15 @@ def render(role: Column, text: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """Turns of a formatted text as an array of structs ``role``, ``text``."""
+    """Turns of a formatted text as an array of structs ``role``, ``text``; a text with loose marks is null."""
     parts = F.split(formatted, CLOSE, -1)
+
+    def read(text: Column) -> Column:
+        return F.when(~text.rlike(MARK), unescape(text))
+
     return F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda part: F.struct(
         F.url_decode(F.substring(F.substring_index(part, ">\n", 1), len(OPEN) + 1, 2**31 - 1)).alias("role"),
-        unescape(F.substring(part, F.instr(part, ">\n") + 2, 2**31 - 1)).alias("text")))
+        read(F.substring(part, F.instr(part, ">\n") + 2, 2**31 - 1)).alias("text")))
 
 
 def masked_texts(formatted: Column, mask: Column) -> Column:
