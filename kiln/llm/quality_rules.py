@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.session import materialize
+from kiln.session import broadcast_if_small, materialize
 
 WHITE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]+"
@@ -133,26 +133,29 @@ def robust_distance(vectors: DataFrame, by: list[str], spreads: dict[str, float]
     columns must not be null. Groups of any size are summed up per task before
     they are shuffled; a group of one row has distance 0.
     """
+    def beside(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        # The rows of a large group stay where they are; what is known of the groups comes to them.
+        return rows.join(broadcast_if_small(groups), by)
+
     features, p = list(spreads), len(spreads)
     median = vectors.groupBy(*by).agg(*(F.percentile_approx(x, 0.5).alias(f"m_{i}") for i, x in enumerate(features)))
-    spread = vectors.join(median, by).groupBy(*by).agg(
+    spread = beside(vectors, median).groupBy(*by).agg(
         *(F.first(f"m_{i}").alias(f"m_{i}") for i in range(p)),
         *(F.percentile_approx(F.abs(F.col(x) - F.col(f"m_{i}")), 0.5).alias(f"d_{i}") for i, x in enumerate(features)))
     groups = spread.select(*by, *(f"m_{i}" for i in range(p)), *(
         (F.greatest(1.4826 * F.col(f"d_{i}"), F.lit(spreads[features[i]])) if i == j else F.lit(0.0)).alias(f"l_{i}_{j}")
         for i in range(p) for j in range(i + 1)))
     for _ in range(STEPS):
-        groups = materialize(groups)
-        measured = vectors.join(groups, by).select(*by, *features, _distance(features).alias("distance"))
+        measured = beside(vectors, groups).select(*by, *features, _distance(features).alias("distance"))
         core = measured.groupBy(*by).agg(F.percentile_approx("distance", CORE_SHARE).alias("limit"))
-        sums = measured.join(core, by).where("distance <= limit").groupBy(*by).agg(
+        sums = beside(measured, core).where("distance <= limit").groupBy(*by).agg(
             *(F.avg(x).alias(f"m_{i}") for i, x in enumerate(features)),
             *(F.covar_pop(features[i], features[j]).alias(f"s_{i}_{j}") for i in range(p) for j in range(i + 1)))
         groups = _with_factor(sums.select("*", *(
             (F.col(f"s_{i}_{j}") / CORE_SHRINKAGE + (spreads[features[i]] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
             for i in range(p) for j in range(i + 1))), p)
-    centres = materialize(groups.select(*by, *(c for c in groups.columns if c[:2] in ("m_", "l_"))))
-    return vectors.join(centres, by).withColumn("distance", _distance(features)).select(*vectors.columns, "distance")
+    centres = groups.select(*by, *(c for c in groups.columns if c[:2] in ("m_", "l_")))
+    return beside(vectors, centres).withColumn("distance", _distance(features)).select(*vectors.columns, "distance")
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
