@@ -90,14 +90,25 @@ def _band(length: Column) -> Column:
 
 
 def _ordinary(documents: DataFrame, strings: DataFrame) -> DataFrame:
-    """Letters of all documents, in pieces as long as the shortest of ``strings`` in each band: ``value``."""
+    """The letters of all documents, each used once, in pieces as long as the shortest of ``strings`` in a band: ``value``.
+
+    The letters are cut into stretches that hold one piece for every band. Each
+    stretch begins with another band, so short texts shape all of them alike.
+    """
     length = F.length("value")
     # One row for each band, so LAST_BAND at most.
-    shortest = [row.n for row in strings.groupBy(_band(length)).agg(F.min(length).alias("n")).collect()]
-    cut = documents.select(F.regexp_replace("text", NO_LETTERS, "").alias("letters"),
-                           F.explode(F.array(*map(F.lit, shortest)).cast("array<int>")).alias("n"))
-    return cut.select(F.explode(F.regexp_extract_all(
-        "letters", F.concat(F.lit(".{"), F.col("n"), F.lit("}")), F.lit(0))).alias("value"))
+    sizes = sorted(row.n for row in strings.groupBy(_band(length)).agg(F.min(length).alias("n")).collect())
+    stretches = documents.select(F.explode(F.regexp_extract_all(
+        F.regexp_replace("text", NO_LETTERS, ""), F.lit(f".{{1,{max(sum(sizes), 1)}}}"), F.lit(0))).alias("letters"))
+    orders = [sizes[k:] + sizes[:k] for k in range(len(sizes))]
+    places = F.array(*(F.array(*(F.struct(F.lit(sum(order[:k]) + 1).alias("at"), F.lit(n).alias("n"))
+                                 for k, n in enumerate(order))) for order in orders))
+    chosen = F.get(places, F.pmod(F.xxhash64("letters"), F.lit(max(len(sizes), 1))).cast("int"))
+    pieces = F.filter(F.transform(chosen, lambda p: F.struct(
+        F.substring(F.col("letters"), p["at"], p["n"]).alias("value"), p["n"].alias("n"))),
+        lambda p: F.length(p["value"]) == p["n"])
+    return stretches.select(F.inline(pieces)).select("value") if sizes else stretches.select(
+        F.col("letters").alias("value")).where("false")
 
 
 def _once(values: dict[str, Column], use) -> Column:
@@ -110,6 +121,8 @@ def randomness(value: Column) -> Column:
     def tests(alphabet: str) -> Column:
         n, k = F.length(value), len(alphabet)
         half = "0" * (k // 2) + "1" * (k - k // 2)
+        # Each character's place in the alphabet, around 0; find() gives -1 for padding outside it.
+        codes = F.array(*(F.lit(alphabet.find(chr(c)) + 1 - (k + 1) / 2) for c in range(128)))
 
         def deviations(x: Column) -> Column:
             squares = F.aggregate(F.array_distinct(x["chars"]), F.lit(0.0), lambda s, c: s + F.pow(
@@ -120,8 +133,7 @@ def randomness(value: Column) -> Column:
             ones = F.length(F.replace(x["halves"], F.lit("0"), F.lit("")))
             expected = 2.0 * ones * (n - ones) / n + 1
             runs = (changes - expected) / F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(0.25)))
-            codes = F.transform(x["chars"], lambda c: F.instr(F.lit(alphabet), c) - (k + 1) / 2)
-            products = _once({"codes": codes}, lambda y: F.aggregate(
+            products = _once({"codes": F.transform(x["chars"], lambda c: F.get(codes, F.ascii(c)))}, lambda y: F.aggregate(
                 F.zip_with(F.slice(y["codes"], 2, n), F.slice(y["codes"], 1, n - 1), lambda a, b: a * b),
                 F.lit(0.0), lambda s, z: s + z))
             serial = products / ((k * k - 1) / 12) / F.sqrt(n)

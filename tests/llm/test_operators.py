@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import cut_repeated_passages
+from corpus_pipeline import cut_repeated_passages, mask_secrets
 from kiln.llm.bpe import decode_ids, digest_round_trip, encode_texts
 from kiln.llm.chat import format_conversations, masked_texts, parse
 from kiln.llm.fingerprints import edit_sensitivity, in_ranges, with_next
@@ -148,6 +148,31 @@ def test_secrets_are_found_and_masked(spark, empty):
     assert find_secrets(empty).count() == 0
 
 
+def test_known_formats_match_plain_expressions(spark):
+    # Made-up text of fragments that look like credentials.
+    rng = random.Random(9)
+    parts = ["token", "API-KEY", "api_key", "passwd", '": "', " = ", ":", "AKIA", "Q7" * 7, "0a" * 17, "é", "🙂", "\n", " ", "x"]
+    rows = [(i, "".join(rng.choices(parts, k=rng.randint(0, 40)))) for i in range(150)]
+    plain = {
+        "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+    got = {r.doc_id: [tuple(s) for s in r.spans if s.kind != "random"] for r in find_secrets(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        found = [(kind, *m.span()) for kind, (pattern, group, least) in plain.items()
+                 for m in re.finditer(pattern, text) if len(m[group]) >= least]
+        assert got[i] == sorted(found, key=lambda s: (s[1], list(plain).index(s[0])))
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    # A made-up credential, written for this test only.
+    rows = [(1, "password: abcdefgh1", 19, "a", 1), (2, None, None, "b", 2), (3, "", 0, None, 3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string, doc int")
+    got = mask_secrets(spark, df, "")
+    assert got.columns == df.columns
+    assert sorted(map(tuple, got.collect())) == [(1, "[assign]", 8, "a", 1), *rows[1:]]
+
+
 def test_a_single_random_key_stands_out_from_ordinary_texts(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choices(WORDS, k=300))) for i in range(100)]
@@ -226,7 +251,7 @@ def test_packing_places_every_piece_once(documents, expected_ids, empty):
 
 def test_chat_reads_back_whatever_it_holds(spark):
     # Made-up turns, built from the template's own marks.
-    rng, parts = random.Random(2), ["</turn>", "\\", "\n", "<turn user>\n", "x", "\\</turn>", "\n</turn>\n", "é🙂"]
+    rng, parts = random.Random(2), ["</turn>", "\\", "\n", "<turn user>\n", "x", "<\\/turn>", "<\\\\turn", "\n</turn>\n", "é🙂"]
     rows = [(i, j, rng.choice(["user", "assistant", None]), "".join(rng.choices(parts, k=rng.randint(0, 7))))
             for i in range(200) for j in range(3)]
     df = format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
@@ -236,6 +261,8 @@ def test_chat_reads_back_whatever_it_holds(spark):
         turns = [(r or "", t) for c, _, r, t in rows if c == i]
         assert [tuple(t) for t in got[i][1]] == turns
         assert got[i][2] == [t for r, t in turns if r == "assistant"]
+    marks = {r.conv_id: len(re.findall("</?turn", r.formatted)) for r in df.collect()}
+    assert set(marks.values()) == {6}  # those of the three turns; none in a text
 
 
 def test_scores_hold_on_unseen_texts(spark, empty):
