@@ -76,17 +76,22 @@ class Layout:
     """Folders of one pipeline deployment under a single root.
 
     Tables and checkpoints live side by side; each table has exactly one
-    writer, and each streaming query its own checkpoint.
+    writer, and each streaming query its own checkpoint. What is derived from
+    bronze can be built anew beside the tables in use, as another ``version``.
     """
 
     root: str
     landing_layouts: tuple[tuple[str, bool], ...] = field(
         default=(("single", True), ("lines", False))
     )
+    version: str = ""
 
     def _p(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
+    def _derived(self, *parts: str) -> str:
+        return self._p("versions", self.version, *parts) if self.version else self._p(*parts)
+
     @property
     def landing(self) -> str:
         return self._p("landing")
@@ -100,11 +105,11 @@ class Layout:
 
     @property
     def silver(self) -> str:
-        return self._p("tables", "silver_events")
+        return self._derived("tables", "silver_events")
 
     @property
     def gold(self) -> str:
-        return self._p("tables", "gold_machine_metrics")
+        return self._derived("tables", "gold_machine_metrics")
 
     @property
     def runs(self) -> str:
@@ -112,7 +117,7 @@ class Layout:
 
     @property
     def alerts(self) -> str:
-        return self._p("tables", "machine_alerts")
+        return self._derived("tables", "machine_alerts")
 
     @property
     def reports(self) -> str:
@@ -120,11 +125,19 @@ class Layout:
 
     @property
     def quarantine(self) -> str:
-        return self._p("tables", "quarantine_events")
+        return self._derived("tables", "quarantine_events")
 
     @property
     def unique(self) -> str:
-        return self._p("tables", "unique_readings")
+        return self._derived("tables", "unique_readings")
+
+    @property
+    def version_log(self) -> str:
+        return self._p("tables", "versions")
+
+    @property
+    def live_gold(self) -> str:
+        return self._derived("tables", "live_machine_metrics")
 
     def checkpoint(self, name: str) -> str:
-        return self._p("checkpoints", name)
+        return self._p("checkpoints", name) if name == "bronze" else self._derived("checkpoints", name)

@@ -12,7 +12,7 @@ a third of all rows still ships only one partial row per task and window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.config import GoldSettings
@@ -21,24 +21,29 @@ from kiln.functions.time import plus_minutes
 from kiln.schemas import GOLD_COLUMNS
 
 
-def window_metrics(silver: DataFrame, settings: GoldSettings = GoldSettings()) -> DataFrame:
+def window_metrics(
+    silver: DataFrame, settings: GoldSettings = GoldSettings(), more: dict[str, Column] | None = None
+) -> DataFrame:
     """Aggregate silver rows per exact ``machine_id`` and tumbling window of ``event_time``.
 
     Windows are epoch-aligned and half-open; a window without rows yields no
     row. ``error_count`` counts rows whose status is ``error`` (silver status
-    is already lower-case) and is 0, never null.
+    is already lower-case) and is 0, never null. ``more`` names further
+    aggregates, whose columns follow.
     """
+    more = more or {}
     agg = silver.groupBy(F.col("machine_id"), F.window(F.col("event_time"), settings.window)).agg(
         exact_mean_double("temperature").alias("avg_temperature"),
         F.max("temperature").alias("max_temperature"),
         exact_mean_double("vibration").alias("avg_vibration"),
         F.count(F.lit(1)).alias("event_count"),
         F.count_if(F.col("status") == "error").alias("error_count"),
+        *(value.alias(name) for name, value in more.items()),
     )
-    return flag_overheating(agg, settings.overheat_threshold)
+    return flag_overheating(agg, settings.overheat_threshold, *more)
 
 
-def flag_overheating(metrics: DataFrame, threshold: float = 85.0) -> DataFrame:
+def flag_overheating(metrics: DataFrame, threshold: float = 85.0, *more: str) -> DataFrame:
     """Flatten the window struct and add ``is_overheating = max_temperature > threshold``."""
     return metrics.select(
         "machine_id",
@@ -50,6 +55,7 @@ def flag_overheating(metrics: DataFrame, threshold: float = 85.0) -> DataFrame:
         "event_count",
         "error_count",
         (F.col("max_temperature") > F.lit(float(threshold))).alias("is_overheating"),
+        *more,
     )
 
 

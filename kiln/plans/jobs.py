@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kiln.config import DEFAULT_FAULT_RATE, GoldSettings, Rules
 from kiln.functions.numeric import rate_pct
-from kiln.operators import explore, forecast, machines, metrics, quality, reports
+from kiln.operators import drift, explore, forecast, machines, metrics, quality, reports
 from kiln.schemas import BRONZE_SCHEMA, EVENT_FIELDS, RUN_LOG_SCHEMA, SILVER_SCHEMA
 from kiln.session import work_dir
 from kiln.sources.landing import read_events, write_events as land_events
@@ -324,3 +324,8 @@ def watermark_delay_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overheating_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.overheating_forecast(gold(spark, tables_dir))
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types that the landing files carry, unknown and missing ones included."""
+    return drift.schema_drift(drift.landed_records(spark.read.parquet(table_path(tables_dir, "landing_files"))))

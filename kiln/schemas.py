@@ -61,6 +61,15 @@ GOLD_SCHEMA = T.StructType(
 )
 GOLD_COLUMNS = tuple(f.name for f in GOLD_SCHEMA.fields)
 
+# Live gold: open windows too, with the ingest times of their last reading and of the first that raised an alert.
+LIVE_GOLD_SCHEMA = T.StructType(
+    [
+        *GOLD_SCHEMA.fields,
+        T.StructField("last_changed_at", T.TimestampType(), True),
+        T.StructField("alerted_at", T.TimestampType(), True),
+    ]
+)
+
 # Run log: one audit row per incremental run.
 RUN_LOG_SCHEMA = T.StructType(
     [

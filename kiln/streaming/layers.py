@@ -158,17 +158,19 @@ def silver_stream(bronze: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return clean_events(bronze, rules, ("ingested_at",)).filter(~from_future(rules.max_ahead)).drop("ingested_at")
 
 
-def refine_silver(spark: SparkSession, layout: Layout, rules: Rules = Rules()) -> StreamRun:
+def refine_silver(
+    spark: SparkSession, layout: Layout, rules: Rules = Rules(), max_files_per_trigger: int | None = None
+) -> StreamRun:
     """Bronze -> silver, for every bronze row committed since the last run.
 
     With ``rules.max_ahead``, valid readings from the future go to the quarantine table instead.
     """
     ensure_layers(spark, layout)
-    src = stream_table(spark, layout.bronze, BRONZE_SCHEMA)
     if rules.max_ahead is not None:
-        valid = clean_events(src, rules, ("ingested_at",))
+        valid = clean_events(stream_table(spark, layout.bronze, BRONZE_SCHEMA), rules, ("ingested_at",))
         quarantine_future(valid, layout.quarantine, layout.checkpoint("quarantine"), rules.max_ahead)
-    return run_available(silver_stream(src, rules), layout.silver, layout.checkpoint("silver"), "silver")
+    pending = stream_table(spark, layout.bronze, BRONZE_SCHEMA, max_files_per_trigger)
+    return run_available(silver_stream(pending, rules), layout.silver, layout.checkpoint("silver"), "silver")
 
 
 def gold_stream(silver: DataFrame, settings: GoldSettings = GoldSettings()) -> DataFrame:

@@ -34,8 +34,8 @@ def repair_gold(
     The result has gold's columns and ``late_rows``, the readings regained.
     The gold stream must have read all of ``silver`` before, so that it emits
     none of these windows itself later. With ``since``, only windows from then
-    on are looked at, which spares reading older silver. A second repair finds
-    nothing to do.
+    on are looked at, which spares reading older silver. Minutes that have been
+    merged into hours are left alone. A second repair finds nothing to do.
     """
     spark = silver.sparkSession
     recent = silver if since is None else silver.filter(F.col("event_time") >= F.lit(since))
@@ -44,6 +44,8 @@ def repair_gold(
         full = full.filter(F.col("window_start") >= F.lit(since))
     files = current_files(spark, gold_path).withColumn("name", F.substring_index("file", "/", -1))
     gold = read_files(spark, gold_path, GOLD_SCHEMA, [r.file for r in files.collect()])
+    hours = gold.filter("window_end >= window_start + INTERVAL 1 HOUR").select("machine_id", F.col("window_start").alias("hour"))
+    full = full.withColumn("hour", F.date_trunc("hour", "window_start")).join(hours, ["machine_id", "hour"], "left_anti")
     counted = gold.select(*WINDOW, F.col("event_count").alias("counted"), "file")
     late = F.col("event_count") - F.coalesce("counted", F.lit(0))
     fixed = materialize(full.join(counted, WINDOW, "left").withColumn("late_rows", late).filter("late_rows > 0"))
