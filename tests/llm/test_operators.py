@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import cut_repeated_passages, mask_secrets
+from kiln.llm import suffix_dedup
 from kiln.llm.bpe import decode_ids, digest_round_trip, encode_texts
 from kiln.llm.chat import format_conversations, masked_texts, parse
 from kiln.llm.fingerprints import edit_sensitivity, in_ranges, with_next
@@ -249,6 +250,22 @@ def test_packing_places_every_piece_once(documents, expected_ids, empty):
     assert pack(cut_pieces(empty)).count() == 0
 
 
+def test_suffixes_are_scanned_few_times_however_many_batches_follow(monkeypatch):
+    scanned = []
+    in_order = suffix_dedup._in_order
+    monkeypatch.setattr(suffix_dedup, "_in_order", lambda runs: scanned.append(len(runs)) or in_order(runs))
+    monkeypatch.setattr(np, "searchsorted", lambda a, v, **_: scanned.append(len(v)) or a.searchsorted(v))
+    family = suffix_dedup.SuffixLevels()
+    for k in range(256):
+        batch = np.zeros(10, suffix_dedup.RUN)
+        batch["suffix"] = batch["whole"] = np.arange(10) + 10 * k
+        batch["whole"][0] = batch["suffix"][0] = 10 * (k % 128)  # each once more, 128 batches later
+        family.add(batch)
+    runs = family.merged()
+    assert len(runs) == 2560 and runs["repeated"].sum() == 256
+    assert sum(scanned) <= 2560 * 10
+
+
 def test_chat_reads_back_whatever_it_holds(spark):
     # Made-up turns, built from the template's own marks.
     rng, parts = random.Random(2), ["</turn>", "\\", "\n", "<turn user>\n", "x", "<\\/turn>", "<\\\\turn", "\n</turn>\n", "é🙂"]
