@@ -15,14 +15,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from kiln.llm.tokens import WordEncoder, cached, default_tokenizer, ship
+from kiln.llm.tokens import WordEncoder, cached, default_tokenizer, in_parts, ship
 from kiln.session import materialize
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 # Pieces packed together in one task.
 BLOCK_PIECES = 200_000
+ROW = "_row"
 
 
 def cut_pieces(documents: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS,
@@ -37,7 +39,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str | None = None, capacity: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = cached(WordEncoder, name)
-        for batch in batches:
+        for batch in in_parts(batches):
             ids, offsets = encoder.encode(batch.column("text"))
             raw, rows = memoryview(ids).cast("B"), []
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
@@ -91,11 +93,21 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     Needs ``doc_id``, ``piece`` and ``length``. Pieces are dealt by hash into
     blocks of about ``BLOCK_PIECES``, each packed in one task; a block leaves
     at most a few sequences partly filled. Every piece is placed, equal ones
-    included, and each sequence is filled from 0 without holes.
+    included, and each sequence is filled from 0 without holes. Binary columns,
+    such as the ids, stay out of the blocks and are joined to the places found.
     """
     pieces = materialize(pieces)
     blocks = pieces.count() // BLOCK_PIECES + 1
+    wide = [f.name for f in pieces.schema if isinstance(f.dataType, T.BinaryType)]
+    if wide:
+        # The rows are computed already, so their numbers are the same in every pass.
+        numbered = pieces.withColumn(ROW, F.monotonically_increasing_id())
+        places = _place(numbered.select(ROW, "doc_id", "piece", "length"), blocks, capacity)
+        return numbered.join(places.select(ROW, "sequence_id", "offset"), ROW).drop(ROW)
+    return _place(pieces, blocks, capacity)
 
+
+def _place(pieces: DataFrame, blocks: int, capacity: int) -> DataFrame:
     def place(table: pa.Table) -> pa.Table:
         sequence, offset = sum_of_squares(table.column("length").to_numpy(), capacity)
         first = table.column("block")[0].as_py() << 32

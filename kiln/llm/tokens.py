@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ from tokenizers import Tokenizer
 
 # Distinct chunks whose ids a task remembers; beyond it the memory starts anew.
 REMEMBERED = 400_000
+# Texts encoded at once: what this needs is many times their size.
+ENCODED_BYTES = 2_000_000
 
 # What the supported files do: normalise to NFC, lower-case, and match these pieces.
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
@@ -92,6 +94,18 @@ class WordEncoder:
         return ids, bounds[words.offsets.to_numpy()]
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], limit: int = ENCODED_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``limit`` bytes of ``text``, or of one row where its text is longer."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+        ends, row = np.cumsum(sizes, dtype=np.int64), 0
+        while row < len(batch):
+            before = ends[row - 1] if row else 0
+            end = max(row + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            yield batch.slice(row, end - row)
+            row = end
+
+
 def default_tokenizer() -> str:
     """The tokenizer file used when a caller names none."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

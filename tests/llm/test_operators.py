@@ -8,6 +8,7 @@ import string
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,6 +25,7 @@ from kiln.llm.quality_rules import judge_quality
 from kiln.llm.records import read_records, unframe, write_records
 from kiln.llm.secrets import find_secrets, redact
 from kiln.llm.suffix_dedup import remove_repeated
+from kiln.llm.tokens import in_parts
 
 WORDS = [a + b for a in ("ba", "de", "ki", "lo", "mu", "é") for b in ("ra", "st", "n", "ß", "vo", "")]
 
@@ -250,6 +252,20 @@ def test_packing_places_every_piece_once(documents, expected_ids, empty):
     assert pack(cut_pieces(empty)).count() == 0
 
 
+def test_packing_keeps_ids_out_of_the_blocks(documents):
+    packed = pack(cut_pieces(documents, with_ids=True))
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    blocks = [line for line in plan.splitlines() if "FlatMapGroupsInArrow" in line]
+    assert blocks and not any(" ids#" in line for line in blocks)
+
+
+def test_texts_are_encoded_in_small_parts():
+    texts = ["a" * 40, None, "b" * 70, "c" * 300, "", "d"]
+    batch = pa.record_batch({"doc_id": list(range(6)), "text": texts})
+    parts = [part.column("doc_id").to_pylist() for part in in_parts([batch], 110)]
+    assert parts == [[0, 1, 2], [3], [4, 5]]
+
+
 def test_suffixes_are_scanned_few_times_however_many_batches_follow(monkeypatch):
     scanned = []
     in_order = suffix_dedup._in_order
