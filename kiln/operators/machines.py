@@ -17,6 +17,8 @@ from kiln.session import broadcast_if_small
 STATES = ("running", "idle", "error")
 
 SLICE_SECONDS = 3600
+# Readings that a slice, or a task of slices, should hold at most.
+SLICE_READINGS = 500_000
 MICROS = 1_000_000
 
 
@@ -28,6 +30,13 @@ def _stretches(start: str, end: str, state: str, max_gap_seconds: int) -> list[C
     return [*sums, F.count_if(length > max_gap_seconds * MICROS).alias("silences")]
 
 
+def _slicing(silver: DataFrame, slice_seconds: int) -> tuple[int, int]:
+    """Microseconds in a slice, fewer where a machine sends very many readings, and how many tasks the slices need."""
+    hours = silver.groupBy("machine_id", F.floor(F.unix_micros("event_time") / (slice_seconds * MICROS)).alias("slice")).count()
+    busiest, total = hours.agg(F.max("count"), F.sum("count")).first()
+    return slice_seconds * MICROS // -(-(busiest or 1) // SLICE_READINGS), -(-(total or 1) // SLICE_READINGS)
+
+
 def machine_utilization(
     silver: DataFrame, max_gap_seconds: int = 300, slice_seconds: int = SLICE_SECONDS
 ) -> DataFrame:
@@ -36,14 +45,18 @@ def machine_utilization(
     A state lasts until the machine's next instant. A longer stretch than
     ``max_gap_seconds`` is a silence and counts for no state. Repeated rows
     and the order of arrival change nothing; a machine with one reading has zeros.
+    Timelines are cut into slices of ``slice_seconds`` or less, which bounds what a task holds.
     """
     at = F.unix_micros("event_time")
+    width, tasks = _slicing(silver, slice_seconds)
+    tasks = max(tasks, silver.sparkSession.sparkContext.defaultParallelism)
     sliced = silver.select(
-        "machine_id", F.floor(at / (slice_seconds * MICROS)).alias("slice"), at.alias("at"),
+        "machine_id", F.floor(at / width).alias("slice"), at.alias("at"),
         F.array_position(F.array(*map(F.lit, STATES)), F.col("status")).alias("rank"))
-    # Dealt out once: grouping, ordering and summing a slice all happen where its rows are.
+    # Dealt out once: grouping, ordering and summing a slice all happen where its rows are. The number of
+    # tasks is given, as Spark would otherwise merge small shuffled parts whose rows need far more room here.
     instants = (
-        sliced.repartition("machine_id", "slice").groupBy("machine_id", "slice", "at")
+        sliced.repartition(tasks, "machine_id", "slice").groupBy("machine_id", "slice", "at")
         .agg(F.element_at(F.array(*map(F.lit, STATES)), F.max("rank").cast("int")).alias("state")))
     timeline = Window.partitionBy("machine_id", "slice").orderBy("at")
     slices = instants.withColumn("next", F.lead("at").over(timeline)).groupBy("machine_id", "slice").agg(

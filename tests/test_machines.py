@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kiln.config import GoldSettings
+from kiln.operators import machines
 from kiln.operators.forecast import overheating_forecast
 from kiln.operators.machines import machine_utilization, vibration_alerts
 from kiln.operators.metrics import window_metrics
@@ -67,6 +68,14 @@ def test_utilization_matches_plain_python(silver, readings, empty):
     assert machine_utilization(empty).count() == 0
 
 
+def test_busy_machines_get_shorter_slices(silver, monkeypatch):
+    usual = sorted(machine_utilization(silver).collect())
+    monkeypatch.setattr(machines, "SLICE_READINGS", 20)
+    width, tasks = machines._slicing(silver, 3600)
+    assert width <= 3600 * machines.MICROS // 4 and tasks >= 30
+    assert sorted(machine_utilization(silver).collect()) == usual
+
+
 def test_vibration_alerts_match_plain_python(silver, readings, empty):
     expected = {}
     for machine in {r[0] for r in readings}:
