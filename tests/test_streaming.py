@@ -10,7 +10,7 @@ from kiln.config import GoldSettings, Layout
 from kiln.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 from kiln.sources.tables import ensure_layers, read_layer, read_table
 from kiln.streaming import accounting
-from kiln.streaming.layers import aggregate_gold, ingest_bronze, progress_table
+from kiln.streaming.layers import aggregate_gold, ingest_bronze, progress_table, refine_silver
 from kiln.streaming.runs import log_run, run_pipeline
 
 
@@ -157,3 +157,17 @@ def test_rows_from_before_the_first_run_stay(spark, scratch):
     for layer in ("bronze", "silver"):
         machines = sorted(r.machine_id for r in read_layer(spark, layout, layer).collect())
         assert machines == ["m0", "m1", "m2", "m3", "m4", "new", "newer"]
+
+
+def test_a_batch_read_by_many_tasks_can_go_into_one_file(spark, scratch):
+    # Made-up readings, one bronze file per task.
+    row = ("m1", 70.0, 40.0, 1.0, "RUNNING", "2026-03-02T10:00:00Z", "a.json", at(10, 1))
+    layouts = [Layout(os.path.join(scratch, name)) for name in ("many", "one")]
+    for layout, files in zip(layouts, (None, 1)):
+        ensure_layers(spark, layout)
+        spark.createDataFrame([row] * 400, BRONZE_SCHEMA).repartition(4).write.mode("append").parquet(layout.bronze)
+        run = refine_silver(spark, layout, files_per_batch=files)
+        assert (run.batches, run.output_rows) == (1, 400)
+    many, one = (read_layer(spark, layout, "silver") for layout in layouts)
+    assert many.count() == one.count() == 400
+    assert len(one.inputFiles()) == 1 < len(many.inputFiles())
