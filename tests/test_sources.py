@@ -3,6 +3,7 @@
 import math
 import os
 
+from kiln.sources import fs
 from kiln.sources.landing import landing_file_count, read_events, write_events
 from kiln.schemas import EVENT_SCHEMA
 
@@ -75,3 +76,25 @@ def test_landing_file_count_includes_empty_files(spark, scratch):
     assert landing_file_count(spark, root).first().file_count == 3
     _write(f"{root}/lines/d.jsonl", "{}\n")
     assert landing_file_count(spark, root).first().file_count == 4
+
+
+def test_local_files_are_counted_without_listing_them_at_once(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "landing +%20")
+    _write(f"{root}/single/a.json", "{}")
+    _write(f"{root}/single/deep/er/b.json", "")
+    _write(f"{root}/single/.a.json.crc", "")
+    os.symlink(f"{root}/nowhere", f"{root}/single/dangling.json")
+    os.symlink(f"{root}/single/a.json", f"{root}/linked.json")
+    store, path = fs._fs_path(spark, root)
+    assert fs.file_count(spark, root) == store.getContentSummary(path).getFileCount() == 3
+    assert fs.file_count(spark, f"{root}/single/a.json") == 1
+
+    class Store:
+        """The file system without the call that lists a whole folder."""
+
+        def __getattr__(self, name):
+            assert name != "getContentSummary"
+            return getattr(store, name)
+
+    monkeypatch.setattr(fs, "_fs_path", lambda *_: (Store(), path))
+    assert fs.file_count(spark, root) == 3
