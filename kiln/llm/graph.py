@@ -19,17 +19,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     star = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                        .where("a <> b").distinct())
-    mark = None
-    while True:
+    while not _all_stars(star):
         both = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _point_to_least(both, star_of_larger=True)
         star = materialize(_point_to_least(large, star_of_larger=False).distinct())
-        # A pass that changes nothing leaves the same set of links.
-        now = star.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark:
-            return star.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                star.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        mark = now
+    return star.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        star.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether each node with a link to a smaller one has just that link, so every group is a star around its smallest node."""
+    ends = links.select(F.inline(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(True).alias("larger")),
+        F.struct(F.col("b").alias("node"), F.lit(False).alias("larger")))))
+    return ends.groupBy("node").agg(F.count("*").alias("n"), F.bool_or("larger").alias("points")).where(
+        "points and n > 1").isEmpty()
 
 
 def _point_to_least(links: DataFrame, star_of_larger: bool) -> DataFrame:

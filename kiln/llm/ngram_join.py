@@ -63,20 +63,22 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch({"chunk": np.arange(CHUNKS), "counts": pa.array([c.tobytes() for c in chunks], pa.binary())})
 
 
-def _add_counts(table: pa.Table) -> pa.Table:
+def _rank_cells(table: pa.Table) -> pa.Table:
+    """How common each cell's shingles are over all tasks, as one byte: exact up to 10 documents, then in steps of 9%."""
     total = sum(np.frombuffer(c.as_buffer(), np.uint32).astype(np.int64) for c in table.column("counts"))
-    return pa.table({"chunk": table.column("chunk")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+    ranks = np.minimum(np.where(total > 10, 8 * np.log2(np.maximum(total, 1)) - 16, total), 255).astype(np.uint8)
+    return pa.table({"chunk": table.column("chunk")[:1], "ranks": pa.array([ranks.tobytes()], pa.binary())})
 
 
 class _Order:
-    """The global shingle order: by documents in the shingle's cell, then by hash."""
+    """The global shingle order: by how common the shingle's cell is, then by hash."""
 
     def __init__(self, chunks: pa.Table):
-        parts = chunks.sort_by("chunk").column("counts").to_pylist()
-        self.counts = np.frombuffer(b"".join(parts), np.int64) if parts else np.zeros(1 << COUNT_BITS, np.int64)
+        parts = chunks.sort_by("chunk").column("ranks").to_pylist()
+        self.ranks = np.frombuffer(b"".join(parts), np.uint8) if parts else np.zeros(1 << COUNT_BITS, np.uint8)
 
     def prefix(self, shingles: np.ndarray) -> np.ndarray:
-        return shingles[np.lexsort((shingles, self.counts[_cell(shingles)]))][: _prefix_length(len(shingles))]
+        return shingles[np.lexsort((shingles, self.ranks[_cell(shingles)]))][: _prefix_length(len(shingles))]
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -195,7 +197,7 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         return pairs.join(own.toDF("a", "x", "x_size"), "a").join(own.toDF("b", "y", "y_size"), "b").select(
             "a", "b", "x", "y", (F.col("x_size") + F.col("y_size")).alias("size"))
 
-    close = materialize(joined(pairs, "outline").mapInArrow(_plausible, "a long, b long"))
+    close = joined(pairs, "outline").mapInArrow(_plausible, "a long, b long")
     return materialize(joined(close, "shingles").mapInArrow(_similar, "a long, b long"))
 
 
@@ -216,7 +218,7 @@ def _near_copies(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counted = (texts.select("text").mapInArrow(_count_shingles, "chunk long, counts binary")
-               .groupBy("chunk").applyInArrow(_add_counts, "chunk long, counts binary"))
+               .groupBy("chunk").applyInArrow(_rank_cells, "chunk long, ranks binary"))
     order = spark.sparkContext.broadcast(_Order(counted.toArrow()))
 
     profiles = materialize(texts.mapInArrow(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import cut_repeated_passages, mask_secrets
-from kiln.llm import suffix_dedup
+from kiln.llm import graph, ngram_join, suffix_dedup
 from kiln.llm.bpe import decode_ids, digest_round_trip, encode_texts
 from kiln.llm.chat import format_conversations, masked_texts, parse
 from kiln.llm.fingerprints import edit_sensitivity, in_ranges, with_next
@@ -26,6 +26,7 @@ from kiln.llm.records import read_records, unframe, write_records
 from kiln.llm.secrets import find_secrets, redact
 from kiln.llm.suffix_dedup import remove_repeated
 from kiln.llm.tokens import in_parts
+from kiln.session import materialize
 
 WORDS = [a + b for a in ("ba", "de", "ki", "lo", "mu", "é") for b in ("ra", "st", "n", "ß", "vo", "")]
 
@@ -78,6 +79,29 @@ def test_near_copies_match_brute_force(documents, corpus, empty):
     assert near_copies(empty).count() == 0
 
 
+def test_shingle_order_takes_one_byte_a_cell():
+    counts = np.array([0, 1, 10, 11, 1000, 2**32 - 1], np.uint32).tobytes()
+    table = ngram_join._rank_cells(pa.table({"chunk": [0, 0], "counts": pa.array([counts, counts], pa.binary())}))
+    ranks = list(table.column("ranks")[0].as_py())
+    assert len(ranks) == 6 and ranks == sorted(ranks) and len(set(ranks)) > 4
+
+
+def test_component_search_ends_with_the_pass_that_connects(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(graph, "materialize", lambda df: passes.append(df) or materialize(df))
+
+    def components(links):
+        passes.clear()
+        rows = graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+        assert len(rows) == len({r.node for r in rows})
+        return {r.node: r.component for r in rows}
+
+    assert components([(1, 5), (5, 1), (7, 1), (2, 3), (4, 4)]) == {1: 1, 5: 1, 7: 1, 2: 2, 3: 2}
+    assert len(passes) == 1
+    assert components([(i, i + 1) for i in range(20)] + [(30, 31), (32, 31)]) == (
+        {i: 0 for i in range(21)} | {i: 30 for i in (30, 31, 32)})
+
+
 def test_repeated_strings_match_brute_force(documents, corpus, empty):
     length, starts = 100, {}
     texts = {i: (t or "").encode() for i, t in corpus}
