@@ -116,6 +116,17 @@ def test_repeated_strings_match_brute_force(documents, corpus, empty):
     assert remove_repeated(empty, length).count() == 0
 
 
+def test_repeated_text_shows_what_is_left(spark, tmp_path):
+    twice = "".join(random.Random(5).choices(string.ascii_letters, k=600))
+    # The second bytes of é and © are the same, so the repeated string starts inside both.
+    texts = [f"one é{twice}", f"two ©{twice} end", f"Ā {twice}", None, "short ✓"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in suffix_dedup.repeated_text_of_documents(spark, str(tmp_path)).collect()}
+    assert [rows[i].text for i in range(5)] == ["one \ufffd", "two \ufffd end", "Ā ", "", "short ✓"]
+    assert rows[1].kept_sha256 == hashlib.sha256(b"two \xc2 end").hexdigest()
+    assert rows[2].kept_sha256 == hashlib.sha256("Ā ".encode()).hexdigest()
+
+
 def test_pipeline_cuts_repeated_passages_of_over_fifty_words(spark, empty):
     rng = random.Random(9)
     passages = {n: " ".join(rng.choices(["a", "be", "sea", "deer", "é"], k=n)) for n in (50, 51)}
