@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from kiln.config import GoldSettings, Layout
 from kiln.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 from kiln.sources.tables import ensure_layers, read_layer, read_table
-from kiln.streaming import accounting
+from kiln.streaming import accounting, layers
 from kiln.streaming.layers import aggregate_gold, ingest_bronze, progress_table, refine_silver
 from kiln.streaming.runs import log_run, run_pipeline
 
@@ -113,6 +113,27 @@ def test_bronze_restart_reads_each_file_once(spark, scratch):
     assert len({r.ingested_at for r in bronze}) == 2
 
 
+def test_bronze_finds_nested_files_without_listing_landing_in_the_driver(spark, scratch):
+    layout = Layout(scratch)
+    for i in range(5):
+        _land(scratch, f"single/machine_{i}_N/A.json", _event(f"m{i}", "N/A"))
+    run = ingest_bronze(spark, layout, max_files_per_trigger=2)
+    assert (run.batches, run.output_rows) == (3, 5)
+    assert all("/landing/" not in source.description for p in run.progress for source in p.sources)
+    assert ingest_bronze(spark, layout).output_rows == 0
+
+
+def test_a_stream_that_began_without_a_log_of_files_goes_on(spark, scratch, monkeypatch):
+    layout = Layout(scratch)
+    _land(scratch, "lines/a.jsonl", _event("m1", "2026-03-02T10:00:00Z"))
+    with monkeypatch.context() as patched:
+        patched.setattr(layers, "_logs_landing", lambda *_: False)
+        assert ingest_bronze(spark, layout).output_rows == 1
+    _land(scratch, "lines/b.jsonl", _event("m2", "2026-03-02T10:00:01Z"))
+    assert ingest_bronze(spark, layout).output_rows == 1
+    assert sorted(r.machine_id for r in read_layer(spark, layout, "bronze").collect()) == ["m1", "m2"]
+
+
 def test_logged_runs_and_failure(spark, scratch):
     layout = Layout(scratch)
     lines = "\n".join(_event(f"m{i % 3}", f"2026-03-02T10:{i:02d}:00Z", status="error" if i == 4 else "running")
